@@ -41,7 +41,7 @@ def tokens_sql(body: str) -> str:
     text = f"translate(lower({body}), {_str(chr(9) + chr(10))}, '  ')"
     step = (
         "(acc, x) -> named_struct('prev', acc.cur, 'cur', "
-        f"CASE WHEN acc.cur = acc.prev THEN acc.cur "
+        f"CASE WHEN acc.cur = acc.prev OR NOT contains(acc.cur, '](http') THEN acc.cur "
         f"ELSE regexp_replace(acc.cur, {_str(GREEDY_LINK_PATTERN)}, '$1$2$3') END)"
     )
     folded = (

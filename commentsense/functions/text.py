@@ -84,15 +84,17 @@ def unwrap_links_greedy(text: Column | str) -> Column:
     Each step keeps the text before the last usable ``[``, the anchor, and
     the text after the last ``)``. Every step removes one ``[``, so the number
     of ``[`` bounds the steps; the fold stops rewriting once a step changes
-    nothing. Rows without ``](http`` skip the regular expression entirely.
+    nothing or no ``](http`` is left. Rows without ``](http`` skip the
+    regular expression entirely.
     """
     t = _col(text)
     steps = F.array_repeat(F.lit(0), F.regexp_count(t, F.lit(r"\[")).cast("int"))
 
     def step(acc: Column, _x: Column) -> Column:
-        nxt = F.when(
-            acc["cur"] == acc["prev"], acc["cur"]
-        ).otherwise(F.regexp_replace(acc["cur"], GREEDY_LINK_PATTERN, "$1$2$3"))
+        done = (acc["cur"] == acc["prev"]) | ~acc["cur"].contains("](http")
+        nxt = F.when(done, acc["cur"]).otherwise(
+            F.regexp_replace(acc["cur"], GREEDY_LINK_PATTERN, "$1$2$3")
+        )
         return F.struct(acc["cur"].alias("prev"), nxt.alias("cur"))
 
     start = F.struct(F.lit(None).cast("string").alias("prev"), t.alias("cur"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Number of score ranges the running sums are split into.
@@ -67,44 +67,64 @@ def cumulative_counts(counts: DataFrame, ranges: int = RANGES) -> tuple[DataFram
     return out, run_p, run_n
 
 
-def roc_curve(pairs: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """(threshold, fpr, tpr) at every distinct score, plus the (NULL, 0, 0) start.
+def roc_points(pairs: DataFrame, score: str = "score", label: str = "label") -> tuple[DataFrame, int, int]:
+    """Per distinct score: score, pos, neg, cum_pos, cum_neg, fpr, tpr; and the class totals.
 
     fpr and tpr are the shares of label-0 and label-1 pairs scoring at or
-    above the threshold; a rate whose class is absent is NULL.
+    above the score; a rate whose class is absent is NULL. Keeping the counts
+    next to the rates lets the area be summed point by point, in any order.
     """
     cum, p, n = cumulative_counts(score_counts(pairs, score, label))
-    tpr = (F.col("cum_pos") / F.lit(p)) if p else F.lit(None).cast("double")
-    fpr = (F.col("cum_neg") / F.lit(n)) if n else F.lit(None).cast("double")
-    points = cum.select(
-        F.col("score").cast("double").alias("threshold"), fpr.alias("fpr"), tpr.alias("tpr")
-    )
-    spark = pairs.sparkSession
+    tpr = (F.col("cum_pos") / F.lit(float(p))) if p else F.lit(None).cast("double")
+    fpr = (F.col("cum_neg") / F.lit(float(n))) if n else F.lit(None).cast("double")
+    return cum.select("score", "pos", "neg", "cum_pos", "cum_neg", fpr.alias("fpr"), tpr.alias("tpr")), p, n
+
+
+def curve_from_points(points: DataFrame, positives: int, negatives: int) -> DataFrame:
+    """(threshold, fpr, tpr) rows, plus the (NULL, 0, 0) start of the curve."""
+    spark = points.sparkSession
     origin = spark.createDataFrame(
-        [(None, 0.0 if n else None, 0.0 if p else None)], "threshold double, fpr double, tpr double"
+        [(None, 0.0 if negatives else None, 0.0 if positives else None)],
+        "threshold double, fpr double, tpr double",
+    )
+    return origin.unionByName(
+        points.select(F.col("score").cast("double").alias("threshold"), "fpr", "tpr")
     )
-    return origin.unionByName(points)
 
 
-def roc_auc(pairs: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+def auc_from_points(points: DataFrame, positives: int, negatives: int) -> DataFrame:
     """One row: positives, negatives, auc (NULL when a class is absent).
 
-    auc is the probability that a random label-1 pair outscores a random
-    label-0 pair, ties counting one half: the trapezoid area of the curve.
+    Each distinct score adds its negatives times the positives above it plus
+    half its own positives (ties count one half): the trapezoid area.
     """
-    cum, p, n = cumulative_counts(score_counts(pairs, score, label))
-    spark: SparkSession = pairs.sparkSession
-    if not p or not n:
-        return spark.createDataFrame([(p, n, None)], "positives bigint, negatives bigint, auc double")
+    spark = points.sparkSession
+    if not positives or not negatives:
+        return spark.createDataFrame(
+            [(positives, negatives, None)], "positives bigint, negatives bigint, auc double"
+        )
     above = F.col("cum_pos") - F.col("pos")
-    area = cum.agg(F.sum(F.col("neg") * (above + F.col("pos") / F.lit(2.0))).alias("_area"))
+    area = points.agg(F.sum(F.col("neg") * (above + F.col("pos") / F.lit(2.0))).alias("_area"))
     return area.select(
-        F.lit(p).cast("bigint").alias("positives"),
-        F.lit(n).cast("bigint").alias("negatives"),
-        (F.col("_area") / (F.lit(float(p)) * F.lit(float(n)))).alias("auc"),
+        F.lit(positives).cast("bigint").alias("positives"),
+        F.lit(negatives).cast("bigint").alias("negatives"),
+        (F.col("_area") / (F.lit(float(positives)) * F.lit(float(negatives)))).alias("auc"),
     )
 
 
+def roc_curve(pairs: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """(threshold, fpr, tpr) at every distinct score, plus the (NULL, 0, 0) start."""
+    points, p, n = roc_points(pairs, score, label)
+    return curve_from_points(points, p, n)
+
+
+def roc_auc(pairs: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """One row: positives, negatives, auc: the probability that a random label-1
+    pair outscores a random label-0 pair, ties counting one half."""
+    points, p, n = roc_points(pairs, score, label)
+    return auc_from_points(points, p, n)
+
+
 def roc_auc_binned(
     pairs: DataFrame, score: str = "score", label: str = "label", bins: int = 1000
 ) -> DataFrame:

@@ -38,6 +38,12 @@ def train_test_split(
     return train, test
 
 
+def class_counts(df: DataFrame, label_col: str) -> dict:
+    """Rows per label value (a tiny aggregate: one row per class)."""
+    rows = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()
+    return {r[label_col]: r["n"] for r in rows}
+
+
 # A class with at most this many rows gets exact round-robin folds; larger
 # classes hash into folds, which fills every fold with near certainty.
 SMALL_CLASS_ROWS = 5000
@@ -50,6 +56,7 @@ def assign_folds(
     folds: int = 5,
     seed: int = 42,
     small_class_rows: int = SMALL_CLASS_ROWS,
+    counts: dict | None = None,
 ) -> DataFrame:
     """Add an integer ``fold`` in [0, folds), stratified by label.
 
@@ -61,7 +68,8 @@ def assign_folds(
     same, so the folds are reproducible.
     """
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in order_cols])
-    counts = {r[label_col]: r["n"] for r in df.groupBy(label_col).agg(F.count("*").alias("n")).collect()}
+    if counts is None:
+        counts = class_counts(df, label_col)
     small = [lab for lab, n in counts.items() if n <= small_class_rows and lab is not None]
     hashed = df.where(~F.col(label_col).isin(*small) | F.col(label_col).isNull()) if small else df
     hashed = hashed.withColumn("fold", F.pmod(key, F.lit(folds)).cast("int"))

@@ -15,6 +15,23 @@ from commentsense.operators.filters import eligible_for_scoring
 from commentsense.operators.joins import join_labels, join_submissions
 from commentsense.operators.labels import label_targets
 
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over all cores when its scan has fewer partitions than cores.
+
+    A table stored as one large row group is read by a single task; the
+    tokenizer is CPU-bound, so such inputs are dealt round-robin first. A
+    large table already arrives in many partitions and is left alone, so no
+    shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 TEXT_FORMS = ("text", "tokens", "clauses", "parsed_text", "unigrams", "bigrams", "trigrams", "terms")
 
 
@@ -73,7 +90,7 @@ def sanitize_strings(df: DataFrame, body: str = "body") -> DataFrame:
 
 def sanitize_corpus(comments: DataFrame, id_col: str = "id", body: str = "body") -> DataFrame:
     """The four text forms of every comment that has a body."""
-    present = comments.where(F.col(body).isNotNull()).select(id_col, body)
+    present = spread(comments.where(F.col(body).isNotNull()).select(id_col, body))
     return sanitize_strings(present, body).drop(body)
 
 
@@ -107,7 +124,7 @@ def scoring_rows(comments: DataFrame, marker: str | None = None) -> DataFrame:
         F.col("score").alias("comment_score"),
         "body",
     )
-    return with_terms(narrow).drop("body")
+    return with_terms(spread(narrow)).drop("body")
 
 
 def enrich_corpus(comments: DataFrame, threads: DataFrame) -> DataFrame:

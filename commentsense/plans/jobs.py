@@ -9,6 +9,8 @@ Layout of a training folder::
     training/            labeled rows with terms and targets (Parquet)
     vocabulary/          (term, rows) (Parquet)
     model/               vocabulary + both classifiers (PipelineModel)
+    train_positive/      training half per target, vectorized (Parquet)
+    train_negative/
     test_positive/       held-out half per target (Parquet)
     test_negative/
     roc_positive/        held-out ROC points per target (Parquet)
@@ -18,6 +20,7 @@ Layout of a training folder::
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 
 from commentsense.operators.joins import join_submissions
 from commentsense.operators.reports import REPORTS, sentiment_by_state, six_reports
-from commentsense.operators.roc import roc_auc, roc_curve
+from commentsense.operators.roc import auc_from_points, curve_from_points, roc_auc, roc_points
 from commentsense.operators.split import half_of
 from commentsense.plans import model as M
 from commentsense.plans.corpus import scoring_rows, training_rows
@@ -60,7 +63,10 @@ class Training:
         return spark.read.parquet(f"{self.folder}/summary")
 
     def roc_points(self, spark: SparkSession, target: str) -> DataFrame:
-        return spark.read.parquet(f"{self.folder}/roc_{target}")
+        """Held-out ROC points (threshold, fpr, tpr) of one target."""
+        points = spark.read.parquet(f"{self.folder}/roc_{target}")
+        totals = points.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).collect()[0]
+        return curve_from_points(points, totals["p"] or 0, totals["n"] or 0)
 
     def model(self) -> PipelineModel:
         return M.load_model(self.model_path)
@@ -95,11 +101,13 @@ def train_sentiment_models(
     pipeline), the test halves, the held-out ROC points and a summary.
     """
     training, vocab, vectorized = prepare_training(spark, comments, labels, folder)
-    models = {}
-    summary = []
-    for target in M.TARGETS:
+
+    def one_target(target: str):
         tagged = split_halves(vectorized, target, seed)
-        train = tagged.where(F.col("half") == "train").select("id", "assignment_id", "features", target)
+        train = _write_read(
+            tagged.where(F.col("half") == "train").select("id", "assignment_id", "features", target),
+            f"{folder}/train_{target}",
+        )
         test = _write_read(
             tagged.where(F.col("half") == "test").select(
                 "id", "assignment_id", "terms", F.col(target).cast("double").alias("label")
@@ -107,14 +115,18 @@ def train_sentiment_models(
             f"{folder}/test_{target}",
         )
         cv = M.cross_validate(train, target, folds=folds, seed=seed)
-        models[target] = cv.model
         scores = M.class_one_probability(test, vocab, cv.model)
-        pairs = scores.select("score", "label")
-        roc_curve(pairs).write.mode("errorifexists").parquet(f"{folder}/roc_{target}")
-        auc = roc_auc(pairs).collect()[0]["auc"]
-        summary.append(
-            (target, len(vocab.vocabulary), train.count(), test.count(), cv.mean_auc, auc)
-        )
+        points, p, n = roc_points(scores.select("score", "label"))
+        points = _write_read(points, f"{folder}/roc_{target}")
+        auc = auc_from_points(points, p, n).collect()[0]["auc"]
+        row = (target, len(vocab.vocabulary), train.count(), test.count(), cv.mean_auc, auc)
+        return cv.model, row
+
+    # The two targets are independent; their Spark jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(M.TARGETS)) as pool:
+        results = dict(zip(M.TARGETS, pool.map(one_target, M.TARGETS)))
+    models = {t: results[t][0] for t in M.TARGETS}
+    summary = [results[t][1] for t in M.TARGETS]
     M.save_model(M.sentiment_pipeline(vocab, models["positive"], models["negative"]), f"{folder}/model")
     spark.createDataFrame(
         summary,

@@ -13,18 +13,18 @@ vectors have one entry per vocabulary term.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentsense.operators.split import assign_folds
+from commentsense.operators.roc import roc_auc
+from commentsense.operators.split import assign_folds, class_counts
 
 MIN_DF = 5
 VOCAB_SIZE = 1 << 18
@@ -35,6 +35,9 @@ FOLDS = 5
 POS_THRESHOLD = 0.2
 NEG_THRESHOLD = 0.25
 
+# Training rows per partition when a small training set is packed for fitting.
+ROWS_PER_PARTITION = 200_000
+
 TARGETS = ("positive", "negative")
 THRESHOLDS = {"positive": POS_THRESHOLD, "negative": NEG_THRESHOLD}
 _SHORT = {"positive": "pos", "negative": "neg"}
@@ -92,6 +95,15 @@ def train_classifier(train: DataFrame, label_col: str) -> LogisticRegressionMode
 class CrossValidated:
     model: LogisticRegressionModel
     mean_auc: float | None
+    fold_aucs: list[float | None]
+
+
+def _exact_auc(scored: DataFrame, label_col: str) -> float | None:
+    """Exact AUC of one fold's validation rows; None when a class is missing."""
+    pairs = scored.select(
+        vector_to_array(F.col("probability"))[1].alias("score"), F.col(label_col).alias("label")
+    )
+    return roc_auc(pairs).collect()[0]["auc"]
 
 
 def cross_validate(
@@ -100,35 +112,38 @@ def cross_validate(
     folds: int = FOLDS,
     seed: int = 42,
     order_cols: tuple[str, ...] = ("id", "assignment_id"),
+    parallelism: int = FOLDS + 1,
 ) -> CrossValidated:
     """Five-fold cross-validation by exact AUC over a one-point grid, then a refit.
 
-    Folds are stratified by label (see ``assign_folds``). The evaluator uses
-    every distinct score (``numBins=0``), so fold AUCs are exact. The chosen
-    setting is refitted on the whole training half.
+    Folds are stratified by label (see ``assign_folds``). Each fold is scored
+    by a model fitted on the other folds; fold AUCs are exact (ties count one
+    half). The chosen setting (the grid has one point, regParam 1.0) is
+    refitted on the whole training half. The fold fits and the refit are
+    independent, so they run as concurrent Spark jobs.
     """
     data = train.withColumn(label_col, F.col(label_col).cast("double"))
-    data = assign_folds(data, label_col, list(order_cols), folds=folds, seed=seed)
-    data = data.persist()
+    counts = class_counts(data, label_col)
+    data = assign_folds(data, label_col, list(order_cols), folds=folds, seed=seed, counts=counts)
+    # Iterative fits pay one Spark job per iteration; a small training half
+    # is packed into few partitions so each job has few tasks.
+    parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism,
+                       -(-sum(counts.values()) // ROWS_PER_PARTITION)))
+    data = data.coalesce(parts).persist()
     try:
         lr = classifier(label_col)
-        grid = ParamGridBuilder().addGrid(lr.regParam, [REG_PARAM]).build()
-        evaluator = BinaryClassificationEvaluator(
-            rawPredictionCol="rawPrediction", labelCol=label_col, metricName="areaUnderROC", numBins=0
-        )
-        cv = CrossValidator(
-            estimator=lr,
-            estimatorParamMaps=grid,
-            evaluator=evaluator,
-            numFolds=folds,
-            foldCol="fold",
-            seed=seed,
-            collectSubModels=False,
-        )
-        fitted = cv.fit(data)
-        metric = fitted.avgMetrics[0] if fitted.avgMetrics else None
-        mean_auc = None if metric is None or metric != metric else float(metric)
-        return CrossValidated(fitted.bestModel, mean_auc)
+
+        def fold_auc(i: int) -> float | None:
+            fitted = lr.fit(data.where(F.col("fold") != i))
+            return _exact_auc(fitted.transform(data.where(F.col("fold") == i)), label_col)
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            refit = pool.submit(lr.fit, data)
+            aucs = list(pool.map(fold_auc, range(folds)))
+            model = refit.result()
+        known = [a for a in aucs if a is not None]
+        mean_auc = sum(known) / len(known) if known else None
+        return CrossValidated(model, mean_auc, aucs)
     finally:
         data.unpersist()
 

@@ -26,6 +26,7 @@ from commentsense.plans.corpus import (
     sanitize_corpus as build_sanitized,
     sanitize_strings,
     scoring_rows,
+    spread,
     training_rows,
     with_text_forms,
 )
@@ -70,7 +71,7 @@ def tokenize_comment_dump(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _text_form(spark: SparkSession, folder: str, form: str) -> DataFrame:
-    comments = tables.read_comments(spark, folder, ["id", "body"])
+    comments = spread(tables.read_comments(spark, folder, ["id", "body"]))
     return with_text_forms(comments, forms=(form,)).select("id", form)
 
 
