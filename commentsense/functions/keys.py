@@ -20,10 +20,17 @@ def strip_id_prefix(link_id: Column | str) -> Column:
     return F.substring(_col(link_id), 4, 2**31 - 1)
 
 
-def epoch_to_date(seconds: Column | str) -> Column:
-    """The UTC calendar day of an epoch second, independent of the session time zone."""
-    days = F.floor(_col(seconds) / F.lit(_SECONDS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+def epoch_to_date(seconds: Column | str, time_zone: str = "UTC") -> Column:
+    """The calendar day of an epoch second in ``time_zone`` (UTC by default).
+
+    The result never depends on the session time zone: UTC days are plain
+    integer division, other zones shift the UTC instant to local wall time.
+    """
+    s = _col(seconds)
+    if time_zone == "UTC":
+        return F.date_from_unix_date(F.floor(s / F.lit(_SECONDS_PER_DAY)).cast("int"))
+    local = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(s), time_zone))
+    return F.date_from_unix_date(F.floor(local / F.lit(_SECONDS_PER_DAY)).cast("int"))
 
 
 def parse_report_date(text: Column | str) -> Column:

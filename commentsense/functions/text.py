@@ -33,6 +33,10 @@ WORD = r"[\p{L}\p{N}_]"
 # outside that span. Other characters are skipped.
 TOKEN_PATTERN = r"[a-z0-9](?:[^ ]*[a-z0-9])?|[\p{L}\p{N}_:?!.,;]"
 
+# The same with Unicode edges: the span runs from the first to the last
+# Unicode letter or digit, so accented letters at a word's edge stay in it.
+UNICODE_TOKEN_PATTERN = r"[\p{L}\p{N}](?:[^ ]*[\p{L}\p{N}])?|[\p{L}\p{N}_:?!.,;]"
+
 # One step of the greedy link rewrite: keep what precedes the last usable
 # "[", the anchor, and what follows the last ")". (?s) lets "." cross
 # carriage returns and other line separators.
@@ -107,9 +111,16 @@ def unwrap_links_each(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), EACH_LINK_PATTERN, "$1")
 
 
-def tokenize(text: Column | str) -> Column:
-    """Split cleaned text into word tokens and single-character punctuation tokens."""
-    return F.regexp_extract_all(_col(text), F.lit(TOKEN_PATTERN), 0)
+def tokenize(text: Column | str, unicode_edges: bool = False) -> Column:
+    """Split cleaned text into word tokens and single-character punctuation tokens.
+
+    By default a token spans from the first to the last ASCII letter or digit
+    of a chunk, so an accented letter at a word's edge becomes its own token
+    ("café" gives "caf", "é"). ``unicode_edges=True`` keeps such letters in
+    the word.
+    """
+    pattern = UNICODE_TOKEN_PATTERN if unicode_edges else TOKEN_PATTERN
+    return F.regexp_extract_all(_col(text), F.lit(pattern), 0)
 
 
 def restore_contractions(
@@ -129,12 +140,15 @@ def drop_url_tokens(tokens: Column | str) -> Column:
 
 
 def clean_tokens(
-    body: Column | str, greedy_links: bool = True, mapping: dict[str, str] | None = None
+    body: Column | str,
+    greedy_links: bool = True,
+    mapping: dict[str, str] | None = None,
+    unicode_edges: bool = False,
 ) -> Column:
     """Steps 1 to 5 in one expression: the final token list of a body."""
     text = normalize_text(body)
     text = unwrap_links_greedy(text) if greedy_links else unwrap_links_each(text)
-    return drop_url_tokens(restore_contractions(tokenize(text), mapping))
+    return drop_url_tokens(restore_contractions(tokenize(text, unicode_edges), mapping))
 
 
 def parsed_text(tokens: Column | str) -> Column:

@@ -29,9 +29,16 @@ def train_test_split(
     target: str,
     seed: int = 42,
     train_fraction: float = 0.5,
-    id_col: str = "id",
+    id_col: str | None = "id",
 ) -> tuple[DataFrame, DataFrame]:
-    """Split rows about ``train_fraction`` / rest by hashed id, for one target."""
+    """Split rows about ``train_fraction`` / rest by hashed id, for one target.
+
+    Without a key column (``id_col=None``) the split falls back to Spark's
+    seeded ``randomSplit``, which is reproducible for a fixed partitioning.
+    """
+    if id_col is None:
+        train, test = df.randomSplit([train_fraction, 1 - train_fraction], seed=seed)
+        return train, test
     tagged = df.withColumn("_half", half_of(F.col(id_col), target, seed, train_fraction))
     train = tagged.where(F.col("_half") == "train").drop("_half")
     test = tagged.where(F.col("_half") == "test").drop("_half")

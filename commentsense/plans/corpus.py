@@ -40,6 +40,8 @@ def with_text_forms(
     body: str = "body",
     forms: tuple[str, ...] = ("parsed_text", "unigrams", "bigrams", "trigrams"),
     greedy_links: bool = True,
+    unicode_edges: bool = False,
+    mapping: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add the requested text forms of ``body`` as columns.
 
@@ -53,7 +55,8 @@ def with_text_forms(
     need_ngrams = any(f in forms for f in ("bigrams", "trigrams", "terms", "clauses"))
     out = df.withColumn("_text", T.normalize_text(body))
     linked = T.unwrap_links_greedy("_text") if greedy_links else T.unwrap_links_each("_text")
-    out = out.withColumn("_tokens", T.drop_url_tokens(T.restore_contractions(T.tokenize(linked))))
+    tokens = T.restore_contractions(T.tokenize(linked, unicode_edges), mapping)
+    out = out.withColumn("_tokens", T.drop_url_tokens(tokens))
     if need_ngrams:
         out = out.withColumn("_clauses", T.split_clauses("_tokens"))
     made = {

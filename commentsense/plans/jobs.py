@@ -94,13 +94,31 @@ def train_sentiment_models(
     folder: str,
     seed: int = 42,
     folds: int = M.FOLDS,
+    vocabulary_from: str = "all",
 ) -> Training:
     """Vocabulary on all labeled rows, then per target a hashed 50/50 split,
     five-fold cross-validation on the training half, a refit on that half and
     its exact held-out AUC. Saves the vocabulary, both classifiers (one
     pipeline), the test halves, the held-out ROC points and a summary.
+
+    The vocabulary uses no labels, so by default it is fitted on every labeled
+    row, test halves included. ``vocabulary_from="train"`` fits it on the rows
+    that are in the training half of both targets instead, so no held-out
+    row shapes the features.
     """
-    training, vocab, vectorized = prepare_training(spark, comments, labels, folder)
+    if vocabulary_from not in ("all", "train"):
+        raise ValueError("vocabulary_from must be 'all' or 'train'")
+    if vocabulary_from == "all":
+        training, vocab, vectorized = prepare_training(spark, comments, labels, folder)
+    else:
+        training = _write_read(training_rows(comments, labels), f"{folder}/training")
+        both_train = training.where(
+            (half_of(F.col("id"), "positive", seed) == "train")
+            & (half_of(F.col("id"), "negative", seed) == "train")
+        )
+        vocabulary = _write_read(M.fit_vocabulary(both_train), f"{folder}/vocabulary")
+        vocab = M.vocabulary_model(vocabulary)
+        vectorized = vocab.transform(training)
 
     def one_target(target: str):
         tagged = split_halves(vectorized, target, seed)
@@ -179,7 +197,7 @@ def write_reports(report: DataFrame, folder: str) -> None:
         write_csv_folder(part, f"{folder}/{dirname}", sort_by=[name] if name == "date" else None)
 
 
-def evaluate(spark: SparkSession, training: Training) -> DataFrame:
+def evaluate(spark: SparkSession, training: Training, positive_class: int = 1) -> DataFrame:
     """Held-out evaluation per target: test_rows, test_positives and exact AUC."""
     model = training.model()
     vocab = model.stages[0]
@@ -187,7 +205,7 @@ def evaluate(spark: SparkSession, training: Training) -> DataFrame:
     for i, target in enumerate(M.TARGETS):
         lr = model.stages[1 + i]
         test = training.test_half(spark, target)
-        pairs = M.class_one_probability(test, vocab, lr).select("score", "label")
+        pairs = M.class_one_probability(test, vocab, lr, positive_class).select("score", "label")
         stats = roc_auc(pairs).collect()[0]
         rows.append((target, stats["positives"] + stats["negatives"], stats["positives"], stats["auc"]))
     return spark.createDataFrame(
@@ -195,14 +213,14 @@ def evaluate(spark: SparkSession, training: Training) -> DataFrame:
     )
 
 
-def holdout_scores(spark: SparkSession, training: Training) -> DataFrame:
+def holdout_scores(spark: SparkSession, training: Training, positive_class: int = 1) -> DataFrame:
     """(target, assignment_id, id, score, label) for every held-out row, distributed."""
     model = training.model()
     vocab = model.stages[0]
     parts = []
     for i, target in enumerate(M.TARGETS):
         lr = model.stages[1 + i]
-        scored = M.class_one_probability(training.test_half(spark, target), vocab, lr)
+        scored = M.class_one_probability(training.test_half(spark, target), vocab, lr, positive_class)
         parts.append(
             scored.select(F.lit(target).alias("target"), "assignment_id", "id", "score", "label")
         )

@@ -187,15 +187,28 @@ def apply_thresholds(
     )
 
 
-def class_one_probability(df: DataFrame, vocab: CountVectorizerModel, lr: LogisticRegressionModel) -> DataFrame:
-    """Add ``score``, the class-1 probability of one classifier."""
+def class_one_probability(
+    df: DataFrame,
+    vocab: CountVectorizerModel,
+    lr: LogisticRegressionModel,
+    positive_class: int = 1,
+) -> DataFrame:
+    """Add ``score``, one classifier's probability of ``positive_class``.
+
+    With ``positive_class=0`` the score is the class-0 probability, and a
+    ``label`` column, when present, is flipped to match; the AUC is the same
+    either way, but each ROC point becomes (1 - tpr, 1 - fpr).
+    """
     vec = vocab.transform(df)
     m = lr.copy()
     m.setFeaturesCol(vocab.getOutputCol())
     m.setRawPredictionCol("_raw").setProbabilityCol("_prob").setPredictionCol("_pred")
     out = m.transform(vec)
-    keep = [c for c in df.columns]
-    return out.select(*keep, vector_to_array(F.col("_prob"))[1].alias("score"))
+    keep = [
+        (F.lit(1.0) - F.col(c)).alias(c) if (c == "label" and positive_class == 0) else F.col(c)
+        for c in df.columns
+    ]
+    return out.select(*keep, vector_to_array(F.col("_prob"))[positive_class].alias("score"))
 
 
 def coefficients(

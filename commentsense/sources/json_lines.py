@@ -12,7 +12,7 @@ a narrow map over the line table with no Python and no schema inference.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,3 +78,26 @@ def quarantine_lines(
     """The lines that are neither blank nor one strict JSON object, as they came."""
     classified = classify_lines(lines, line_col)
     return classified.where(F.col("_kind") == "bad").select(*keep)
+
+
+def read_json_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw lines of JSON-lines files, plain or compressed.
+
+    The codec follows the file extension (``.bz2`` files are decompressed, and
+    bzip2 stays splittable, so a large dump is read by many tasks). Returns
+    one row per line: file_name, line; classify and parse it with
+    ``parse_comment_lines`` and ``quarantine_lines``.
+    """
+    text = spark.read.text(path)
+    return text.select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+
+
+def read_comment_json(
+    spark: SparkSession, path: str, schema: T.StructType = DUMP_RECORD_SCHEMA
+) -> tuple[DataFrame, DataFrame]:
+    """Typed comment records and the quarantined bad lines of JSON-lines files."""
+    lines = read_json_line_files(spark, path)
+    return (
+        parse_comment_lines(lines, keep=["file_name"], schema=schema),
+        quarantine_lines(lines, keep=("file_name", "line")),
+    )
