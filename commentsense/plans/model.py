@@ -23,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentsense.operators.ranking import first_k_by_hash
 from commentsense.operators.roc import roc_auc
 from commentsense.operators.split import assign_folds, class_counts
 
@@ -54,10 +55,27 @@ def fit_vocabulary(
 ) -> DataFrame:
     """Terms found in at least ``min_df`` rows; the ``vocab_size`` most frequent if more qualify.
 
-    Ties at the cut are broken by term, so the vocabulary is reproducible.
+    The cut is found from a histogram of row counts (one row per distinct
+    count, collected). Terms above the cut are all kept; among terms tied at
+    the cut, those with the smallest seeded hash fill the remaining places,
+    so the vocabulary is reproducible and no task ever merges every
+    partition's candidates.
     """
     counts = term_document_counts(training, terms).where(F.col("rows") >= min_df)
-    return counts.orderBy(F.col("rows").desc(), F.col("term").asc()).limit(vocab_size)
+    histogram = sorted(
+        ((r["rows"], r["n"]) for r in counts.groupBy("rows").agg(F.count(F.lit(1)).alias("n")).collect()),
+        reverse=True,
+    )
+    if sum(n for _, n in histogram) <= vocab_size:
+        return counts
+    above = 0
+    for rows, n in histogram:
+        if above + n >= vocab_size:
+            cut, need = rows, vocab_size - above
+            break
+        above += n
+    ties = first_k_by_hash(counts.where(F.col("rows") == cut), need, ["term"])
+    return counts.where(F.col("rows") > cut).unionByName(ties)
 
 
 def vocabulary_model(

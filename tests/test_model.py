@@ -98,3 +98,22 @@ def test_halves_keep_copies_together(spark):
     assert abs(train - 600) <= 3 * (1200 ** 0.5) / 2 + 4
     other = df.withColumn("h2", half_of(F.col("id"), "negative", 42))
     assert other.where("half != h2").count() > 0
+
+
+def test_vocabulary_cap_is_exact_with_ties(spark):
+    rows = [([f"t{j}" for j in range(40)],)] * 6 + [([f"u{j}" for j in range(30)],)] * 5
+    df = spark.createDataFrame(rows, "terms array<string>")
+    vocab = M.fit_vocabulary(df, vocab_size=50).collect()
+    assert len(vocab) == 50
+    assert sum(1 for r in vocab if r.term.startswith("t")) == 40
+    again = M.fit_vocabulary(df.repartition(4), vocab_size=50).collect()
+    assert sorted(vocab) == sorted(again)
+
+
+def test_first_k_by_hash_exact(spark):
+    from commentsense.operators.ranking import first_k_by_hash
+
+    df = spark.range(5000).withColumnRenamed("id", "k").repartition(6)
+    for k in (0, 1, 999, 5000, 7000):
+        got = first_k_by_hash(df, k, ["k"]).collect()
+        assert len(got) == min(k, 5000) and len({r.k for r in got}) == len(got)
