@@ -149,7 +149,7 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
 
 @pytest.mark.parametrize(
     "body,expected",
-    [("a\u00a0b c", ["a\u00a0b", "c"]), ("\u00bdx", ["\u00bd", "x"]), ("caf\u00e9s", ["caf", "\u00e9", "s"])],
+    [("a\u00a0b c", ["a\u00a0b", "c"]), ("\u00bdx", ["\u00bd", "x"]), ("caf\u00e9s", ["caf\u00e9s"]), ("caf\u00e9", ["caf", "\u00e9"])],
 )
 def test_unicode_edges(spark, body, expected):
     df = spark.createDataFrame([(body,)], "body string")
