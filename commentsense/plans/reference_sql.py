@@ -284,3 +284,19 @@ ENRICHED_CORPUS_SQL = f"""WITH RECURSIVE {_ELIGIBLE_TEXT}
 SELECT f.id, f.author_flair_text AS state, f.created_utc AS time, f.gilded, t.title,
   t.score AS story_score, f.score AS comment_score, {_terms('f.ft')} AS terms
 FROM final f JOIN forum_threads t ON t.id = substring(f.link_id, 4)"""
+
+# ---------------------------------------------------------------- quality
+
+LATEST_COMMENT_VERSIONS_SQL = """
+SELECT id, arg_max(link_id, retrieved_on) AS link_id, arg_max(body, retrieved_on) AS body,
+  arg_max(author_flair_text, retrieved_on) AS author_flair_text,
+  arg_max(created_utc, retrieved_on) AS created_utc, max(retrieved_on) AS retrieved_on,
+  arg_max(gilded, retrieved_on) AS gilded, arg_max(score, retrieved_on) AS score, count(*) AS versions
+FROM forum_comments WHERE id IS NOT NULL GROUP BY id"""
+
+LABEL_AGREEMENT_SQL = f"""
+WITH t AS (SELECT input_id AS id, {_POSITIVE} AS positive, {_NEGATIVE} AS negative FROM comment_labels)
+SELECT id, count(*) AS answers, CAST(sum(positive) AS BIGINT) AS positive_votes,
+  CAST(sum(negative) AS BIGINT) AS negative_votes,
+  min(positive * 2 + negative) = max(positive * 2 + negative) AS agree
+FROM t GROUP BY id"""

@@ -9,14 +9,17 @@ the session's checkpoint folder (see ``commentsense.session``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentsense.functions import text as T
 from commentsense.functions.keys import epoch_to_date, strip_id_prefix
 from commentsense.functions.sql_functions import register_sql_functions
 from commentsense.operators import filters
-from commentsense.operators.joins import join_labels, join_submissions
+from commentsense.operators.joins import bounded_broadcast, join_labels, join_submissions
+from commentsense.operators.quality import label_agreement as agreement_of
+from commentsense.operators.quality import latest_versions
+from commentsense.operators.reports import sentiment_by
 from commentsense.operators.labels import binarize_labels
 from commentsense.operators.split import half_of
 from commentsense.plans import jobs
@@ -400,6 +403,61 @@ def sentiment_report_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- quality and extra reports
+
+
+def latest_comment_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per comment id, its latest fetch, with the number of stored versions."""
+    comments = tables.read_comments(
+        spark, folder, ["id", "link_id", "body", "author_flair_text", "created_utc", "retrieved_on", "gilded", "score"]
+    )
+    return latest_versions(comments)
+
+
+def label_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Crowd answers per labeled comment and whether they agree on both targets."""
+    return agreement_of(tables.read_labels(spark, folder))
+
+
+def sentiment_by_thread(spark: SparkSession, folder: str) -> DataFrame:
+    """Per thread id: comments, Positive, Negative, with the classifiers fitted once.
+
+    Unlike the title report, threads that share a title stay apart.
+    """
+    comments = tables.read_comments(spark, folder)
+    threads = tables.read_threads(spark, folder)
+    model = jobs.fit_once(spark, comments, tables.read_labels(spark, folder), fresh_dir(spark, "fit"))
+    rows = M.apply_thresholds(M.probabilities(scoring_rows(comments), model))
+    keyed = rows.withColumn("thread_id", strip_id_prefix("link_id"))
+    joined = keyed.join(
+        bounded_broadcast(threads.select(F.col("id").alias("thread_id"), "title")), "thread_id", "inner"
+    )
+    return sentiment_by(joined, "thread_id", with_count=True)
+
+
+def top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The ``k`` highest- and lowest-weighted vocabulary terms of each classifier.
+
+    Columns: target, direction ('up' or 'down'), rank (1 = strongest), term,
+    weight. The classifiers are fitted once on all labeled rows.
+    """
+    comments, labels = _training_inputs(spark, folder)
+    model = jobs.fit_once(spark, comments, labels, fresh_dir(spark, "fit"))
+    vocab = model.stages[0]
+    parts = [
+        M.coefficients(spark, target, vocab, model.stages[1 + i]).where(F.col("term").isNotNull())
+        for i, target in enumerate(M.TARGETS)
+    ]
+    weights = parts[0].unionByName(parts[1])
+    up = Window.partitionBy("target").orderBy(F.col("weight").desc(), F.col("term"))
+    down = Window.partitionBy("target").orderBy(F.col("weight").asc(), F.col("term"))
+    ranked_up = weights.withColumn("rank", F.row_number().over(up)).where(F.col("rank") <= k)
+    ranked_down = weights.withColumn("rank", F.row_number().over(down)).where(F.col("rank") <= k)
+    return ranked_up.select("target", F.lit("up").alias("direction"), "rank", "term", "weight").unionByName(
+        ranked_down.select("target", F.lit("down").alias("direction"), "rank", "term", "weight")
+    )
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -49,6 +49,8 @@ JOBS = {
     "fit_vocabulary": (Q.fit_vocabulary, S.VOCABULARY_SQL),
     "vectorize_binary": (Q.vectorize_binary, S.TERM_PRESENCE_SQL),
     "stream_tokenize_dump": (Q.stream_tokenize_dump, S.TOKENIZED_DUMP_SQL),
+    "latest_comment_versions": (Q.latest_comment_versions, S.LATEST_COMMENT_VERSIONS_SQL),
+    "label_agreement": (Q.label_agreement, S.LABEL_AGREEMENT_SQL),
 }
 
 TABLES = ("forum_comments", "forum_threads", "comment_labels", "comment_dump_lines", "map_regions")
