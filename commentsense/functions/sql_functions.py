@@ -50,12 +50,14 @@ def tokens_sql(body: str) -> str:
     )
     unwrapped = f"CASE WHEN contains(t, '](http') THEN {folded} ELSE t END"
     tokenized = f"regexp_extract_all({unwrapped}, {_str(TOKEN_PATTERN)}, 0)"
+    keys = ", ".join(_str(k) for k in CONTRACTIONS)
     restored = (
-        f"transform({tokenized}, w -> coalesce(try_element_at({contraction_map_sql()}, w), w))"
+        f"transform({tokenized}, w -> CASE WHEN w IN ({keys}) "
+        f"THEN try_element_at({contraction_map_sql()}, w) ELSE w END)"
     )
     dropped = (
-        f"filter({restored}, w -> NOT (w RLIKE {_str(URL_TOKEN_PATTERN)} "
-        f"OR w RLIKE {_str(WWW_TOKEN_PATTERN)}))"
+        f"filter({restored}, w -> NOT ((contains(w, '://') AND w RLIKE {_str(URL_TOKEN_PATTERN)}) "
+        f"OR (startswith(w, 'www') AND w RLIKE {_str(WWW_TOKEN_PATTERN)})))"
     )
     # Bind the normalized text once through a one-element array.
     return f"element_at(transform(array({text}), t -> {dropped}), 1)"

@@ -126,17 +126,31 @@ def tokenize(text: Column | str, unicode_edges: bool = False) -> Column:
 def restore_contractions(
     tokens: Column | str, mapping: dict[str, str] | None = None
 ) -> Column:
-    """Replace each token that is a contraction key by its apostrophe form."""
-    table = _contraction_map(mapping)
-    return F.transform(_col(tokens), lambda t: F.coalesce(F.try_element_at(table, t), t))
+    """Replace each token that is a contraction key by its apostrophe form.
+
+    Membership is tested against a hash set first, so only the few tokens
+    that are keys pay for the map lookup.
+    """
+    pairs = mapping if mapping is not None else CONTRACTIONS
+    table = _contraction_map(pairs)
+    keys = list(pairs)
+    return F.transform(
+        _col(tokens), lambda t: F.when(t.isin(*keys), F.try_element_at(table, t)).otherwise(t)
+    )
 
 
 def drop_url_tokens(tokens: Column | str) -> Column:
-    """Remove URL and www tokens; neighbours close the gap."""
-    return F.filter(
-        _col(tokens),
-        lambda t: ~(t.rlike(URL_TOKEN_PATTERN) | t.rlike(WWW_TOKEN_PATTERN)),
-    )
+    """Remove URL and www tokens; neighbours close the gap.
+
+    The regular expressions only run on tokens that hold ``://`` or start
+    with ``www``; every other token is kept after two substring checks.
+    """
+    def is_url(t: Column) -> Column:
+        return (t.contains("://") & t.rlike(URL_TOKEN_PATTERN)) | (
+            t.startswith("www") & t.rlike(WWW_TOKEN_PATTERN)
+        )
+
+    return F.filter(_col(tokens), lambda t: ~is_url(t))
 
 
 def clean_tokens(
