@@ -22,7 +22,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        context_dir = spark.sparkContext.getCheckpointDir()
+        # The context keeps its checkpoints one level down, in a per-run folder.
+        root = context_dir.rsplit("/", 1)[0] if context_dir else None
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
@@ -32,7 +34,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="commentsense-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

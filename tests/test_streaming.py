@@ -65,3 +65,30 @@ def test_daily_stream_equals_batch_and_resumes(spark, sf001, tmp_path):
         (100.0 * F.col("_neg") / F.col("comments")).alias("Negative"),
     )
     assert sorted(result.collect()) == sorted(want.collect())
+
+
+def test_score_stream_equals_batch_and_resumes(spark, sf001, tmp_path):
+    from commentsense.plans import jobs
+    from commentsense.plans import model as M
+    from commentsense.sources.tables import read_labels, read_threads
+    from commentsense.streaming.score_comments import read_comment_stream, stream_score_comments
+
+    comments = read_comments(spark, sf001)
+    threads = read_threads(spark, sf001)
+    model = jobs.fit_once(spark, comments, read_labels(spark, sf001), str(tmp_path / "fit"))
+    model_path = str(tmp_path / "model")
+    M.save_model(model, model_path)
+    src = tmp_path / "src"
+    _split_copy(spark, comments, str(src), 2)
+    incoming = tmp_path / "incoming"
+    incoming.mkdir()
+    out, ckpt = str(tmp_path / "rows"), str(tmp_path / "ckpt")
+    (src / "part0").rename(incoming / "part0")
+    first = stream_score_comments(
+        read_comment_stream(spark, str(incoming) + "/*"), threads, model_path, out, ckpt
+    ).count()
+    (src / "part1").rename(incoming / "part1")
+    result = stream_score_comments(read_comment_stream(spark, str(incoming) + "/*"), threads, model_path, out, ckpt)
+    batch = jobs.score_comments(comments, threads, M.load_model(model_path))
+    assert 0 < first < result.count()
+    assert sorted(result.collect()) == sorted(batch.collect())
