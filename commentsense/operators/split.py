@@ -18,9 +18,10 @@ def md5_unit(*parts: Column) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
 
 
-def half_of(id_col: Column, target: str, seed: int, train_fraction: float = 0.5) -> Column:
-    """'train' or 'test' for a comment id under one target."""
-    u = md5_unit(F.lit(str(seed)), F.lit(target), id_col)
+def half_of(id_col: Column, target: str | Column, seed: int, train_fraction: float = 0.5) -> Column:
+    """'train' or 'test' for a comment id under one target (a name or a column of names)."""
+    t = F.lit(target) if isinstance(target, str) else target
+    u = md5_unit(F.lit(str(seed)), t, id_col)
     return F.when(u < F.lit(train_fraction), F.lit("train")).otherwise(F.lit("test"))
 
 

@@ -264,16 +264,12 @@ def enrich_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Each labeled row's half under each target, hashed on the comment id."""
-    rows = tables.read_comments(spark, folder, ["id", "body"]).join(
-        tables.read_labels(spark, folder).select(F.col("input_id").alias("id"), "assignment_id"),
-        "id",
-        "inner",
+    rows = join_labels(
+        tables.read_comments(spark, folder, ["id"]),
+        tables.read_labels(spark, folder).select("input_id", "assignment_id"),
     )
-    parts = [
-        rows.select("id", "assignment_id", F.lit(t).alias("target"), half_of(F.col("id"), t, seed).alias("half"))
-        for t in M.TARGETS
-    ]
-    return parts[0].unionByName(parts[1])
+    per_target = rows.select("id", "assignment_id", F.explode(F.array(*[F.lit(t) for t in M.TARGETS])).alias("target"))
+    return per_target.withColumn("half", half_of(F.col("id"), F.col("target"), seed))
 
 
 # ---------------------------------------------------------------- model
@@ -298,16 +294,16 @@ def vectorize_binary(spark: SparkSession, folder: str) -> DataFrame:
     return present.join(vocabulary, "term", "left_semi").select("assignment_id", "id", "term").distinct()
 
 
-def _halves(spark: SparkSession, folder: str, seed: int = 42):
+def _vectorized_training(spark: SparkSession, folder: str):
+    """The fitted vocabulary and the vectorized labeled rows (written to a fresh folder)."""
     comments, labels = _training_inputs(spark, folder)
-    out = fresh_dir(spark, "train")
-    _, vocab, vectorized = jobs.prepare_training(spark, comments, labels, out)
-    return vocab, vectorized, out
+    _, vocab, vectorized = jobs.prepare_training(spark, comments, labels, fresh_dir(spark, "train"))
+    return vocab, vectorized
 
 
 def train_classifier(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Per target, the weights of one plain fit on the training half."""
-    vocab, vectorized, _ = _halves(spark, folder, seed)
+    vocab, vectorized = _vectorized_training(spark, folder)
     parts = []
     for target in M.TARGETS:
         train = jobs.split_halves(vectorized, target, seed).where(F.col("half") == "train")
@@ -318,7 +314,7 @@ def train_classifier(spark: SparkSession, folder: str, seed: int = 42) -> DataFr
 
 def cross_validate(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Mean fold AUC per target of the five-fold cross-validation on the training half."""
-    _, vectorized, _ = _halves(spark, folder, seed)
+    _, vectorized = _vectorized_training(spark, folder)
     rows = []
     for target in M.TARGETS:
         train = jobs.split_halves(vectorized, target, seed).where(F.col("half") == "train")
@@ -329,7 +325,7 @@ def cross_validate(spark: SparkSession, folder: str, seed: int = 42) -> DataFram
 
 def score_corpus(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Both classifiers (plain fits on the training half) applied in one pass."""
-    vocab, vectorized, _ = _halves(spark, folder, seed)
+    vocab, vectorized = _vectorized_training(spark, folder)
     fitted = {}
     for target in M.TARGETS:
         train = jobs.split_halves(vectorized, target, seed).where(F.col("half") == "train")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from commentsense.functions import text as T
 from commentsense.functions.sql_functions import register_sql_functions
