@@ -300,3 +300,9 @@ SELECT id, count(*) AS answers, CAST(sum(positive) AS BIGINT) AS positive_votes,
   CAST(sum(negative) AS BIGINT) AS negative_votes,
   min(positive * 2 + negative) = max(positive * 2 + negative) AS agree
 FROM t GROUP BY id"""
+
+SARCASM_SHARE_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS date, count(*) AS comments,
+  CAST(sum(CASE WHEN contains(body, '/s') THEN 1 ELSE 0 END) AS BIGINT) AS tagged,
+  100.0 * sum(CASE WHEN contains(body, '/s') THEN 1 ELSE 0 END) / count(*) AS share
+FROM forum_comments WHERE body IS NOT NULL GROUP BY 1"""

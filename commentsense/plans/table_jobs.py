@@ -341,17 +341,16 @@ def _scored_rows_for_probabilities(spark: SparkSession, folder: str) -> DataFram
     return join_submissions(rows, tables.read_threads(spark, folder))
 
 
-def train_sentiment_models(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    comments, labels = _training_inputs(spark, folder)
-    trained = jobs.train_sentiment_models(spark, comments, labels, fresh_dir(spark, "train"), seed=seed)
-    return trained.summary(spark)
-
-
 def _trained(spark: SparkSession, folder: str, seed: int = 42) -> jobs.Training:
     comments, labels = _training_inputs(spark, folder)
     return jobs.train_sentiment_models(spark, comments, labels, fresh_dir(spark, "train"), seed=seed)
 
 
+def train_sentiment_models(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Train both classifiers; one summary row per target (sizes, CV AUC, held-out AUC)."""
+    return _trained(spark, folder, seed).summary(spark)
+
+
 def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.evaluate(spark, _trained(spark, folder))
 
@@ -454,6 +453,20 @@ def top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     )
 
 
+def sarcasm_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: comments with a body, those carrying the sarcasm tag, and their share in percent.
+
+    These are the rows the scoring filter removes, so the report shows how
+    much of each day the sentiment rates leave out.
+    """
+    comments = tables.read_comments(spark, folder, ["body", "created_utc"]).where(F.col("body").isNotNull())
+    tagged = F.col("body").contains(filters.SARCASM_MARKER).cast("long")
+    daily = comments.groupBy(epoch_to_date("created_utc").alias("date")).agg(
+        F.count(F.lit(1)).alias("comments"), F.sum(tagged).alias("tagged")
+    )
+    return daily.withColumn("share", F.lit(100.0) * F.col("tagged") / F.col("comments"))
+
+
 # ---------------------------------------------------------------- streaming
 
 
