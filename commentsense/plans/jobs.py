@@ -184,17 +184,33 @@ def score_whole_corpus(
     return _write_read(score_comments(comments, threads, model), out_path)
 
 
-def write_reports(report: DataFrame, folder: str) -> None:
-    """Write the six reports as headered single-file CSV folders.
+# A report with more rows than this is written as several part files: one
+# file would pass every row through a single task.
+SINGLE_FILE_MAX_ROWS = 5_000_000
+
+
+def write_reports(
+    report: DataFrame, folder: str, single_file_max_rows: int = SINGLE_FILE_MAX_ROWS
+) -> None:
+    """Write the six reports as headered CSV folders.
 
     Folders: total, day, state, comment_score, story_score, gilded; the day
-    report is sorted by date. Each write fails if its folder exists.
+    report is sorted by date. Each folder holds one file while the report has
+    at most ``single_file_max_rows`` rows (always true for the day, state and
+    gilded reports), else one file per partition. Each write fails if its
+    folder exists.
     """
+    sizes = {r["report"]: r["n"] for r in report.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
     for name, dirname in REPORTS:
         part = report.where(F.col("report") == name).select(
             F.col("key").alias(name), "Positive", "Negative"
         )
-        write_csv_folder(part, f"{folder}/{dirname}", sort_by=[name] if name == "date" else None)
+        write_csv_folder(
+            part,
+            f"{folder}/{dirname}",
+            sort_by=[name] if name == "date" else None,
+            single_file=sizes.get(name, 0) <= single_file_max_rows,
+        )
 
 
 def evaluate(spark: SparkSession, training: Training, positive_class: int = 1) -> DataFrame:

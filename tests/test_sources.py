@@ -91,3 +91,16 @@ def test_checkpoint_reuses_complete_and_ignores_partial(spark, tmp_path):
     again = checkpoint_parquet(spark, folder, compute)
     assert again.count() == 10 and len(calls) == 1
     assert complete_attempt(spark, folder).split("/")[-1] != "run-000partial"
+
+
+def test_large_report_is_split_into_parts(spark, tmp_path):
+    from commentsense.plans.jobs import write_reports
+
+    rows = [("title", f"t{i}", 1, 50.0, 0.0) for i in range(40)] + [("date", "2018-10-01", 3, 10.0, 20.0)]
+    report = spark.createDataFrame(rows, "report string, key string, comments long, Positive double, Negative double")
+    write_reports(report.repartition(4), str(tmp_path), single_file_max_rows=10)
+    total_files = [f for f in os.listdir(tmp_path / "total") if f.endswith(".csv")]
+    day_files = [f for f in os.listdir(tmp_path / "day") if f.endswith(".csv")]
+    assert len(total_files) > 1 and len(day_files) == 1
+    back = read_csv_folder(spark, str(tmp_path / "total"), report_schema("title", T.StringType()))
+    assert back.count() == 40
