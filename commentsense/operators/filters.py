@@ -14,8 +14,9 @@ QUOTE_PREFIX = "&gt"
 # URL paths such as "/search".
 SARCASM_MARKER = "/s"
 
-# The marker the original scoring filter ended up using: a lone "s", because
-# its "\s" reached the SQL LIKE pattern as an escaped "s".
+# The legacy marker: a lone lowercase "s", which is what a "\s" pattern
+# becomes inside SQL LIKE. It drops every body containing an "s" and is kept
+# only so that reports made with that filter can be reproduced.
 AS_RUN_MARKER = "s"
 
 # The partial, known-bad last day of the crawl.
