@@ -117,3 +117,18 @@ def test_first_k_by_hash_exact(spark):
     for k in (0, 1, 999, 5000, 7000):
         got = first_k_by_hash(df, k, ["k"]).collect()
         assert len(got) == min(k, 5000) and len({r.k for r in got}) == len(got)
+
+
+def test_held_out_auc_on_full_tables(spark, data_root, tmp_path):
+    """Trained on the sf0.1 tables, both classifiers rank held-out rows well above chance."""
+    from commentsense.plans import jobs
+    from commentsense.sources import tables
+
+    folder = f"{data_root}/sf0.1"
+    trained = jobs.train_sentiment_models(
+        spark, tables.read_comments(spark, folder), tables.read_labels(spark, folder), str(tmp_path / "t")
+    )
+    summary = {r.target: r for r in trained.summary(spark).collect()}
+    for target in M.TARGETS:
+        assert summary[target].test_auc > 0.6
+        assert 0.5 < summary[target].cv_auc <= 1.0
