@@ -149,14 +149,14 @@ def cross_validate(
                        -(-sum(counts.values()) // ROWS_PER_PARTITION)))
     data = data.coalesce(parts).persist()
     try:
-        lr = classifier(label_col)
-
+        # Each concurrent fit gets its own estimator, so no parameter object
+        # is shared between threads.
         def fold_auc(i: int) -> float | None:
-            fitted = lr.fit(data.where(F.col("fold") != i))
+            fitted = classifier(label_col).fit(data.where(F.col("fold") != i))
             return _exact_auc(fitted.transform(data.where(F.col("fold") == i)), label_col)
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            refit = pool.submit(lr.fit, data)
+            refit = pool.submit(classifier(label_col).fit, data)
             aucs = list(pool.map(fold_auc, range(folds)))
             model = refit.result()
         known = [a for a in aucs if a is not None]
