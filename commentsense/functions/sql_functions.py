@@ -32,6 +32,7 @@ def _str(s: str) -> str:
 
 
 def contraction_map_sql(mapping: dict[str, str] | None = None) -> str:
+    """SQL map literal of the contraction table."""
     pairs = mapping if mapping is not None else CONTRACTIONS
     return "map(" + ", ".join(f"{_str(k)}, {_str(v)}" for k, v in pairs.items()) + ")"
 
@@ -71,6 +72,7 @@ def clauses_sql(tokens: str) -> str:
 
 
 def bigrams_sql(clauses: str) -> str:
+    """SQL expression: adjacent pairs inside each clause, joined by an underscore."""
     pairs = (
         "c -> zip_with(slice(c, 1, greatest(size(c) - 1, 0)), "
         "slice(c, 2, greatest(size(c) - 1, 0)), (a, b) -> concat_ws('_', a, b))"

@@ -208,10 +208,12 @@ def ngrams(clauses: Column | str, n: int) -> Column:
 
 
 def bigrams(clauses: Column | str) -> Column:
+    """Adjacent word pairs inside each clause, joined by ``_``."""
     return ngrams(clauses, 2)
 
 
 def trigrams(clauses: Column | str) -> Column:
+    """Adjacent word triples inside each clause, joined by ``_``."""
     return ngrams(clauses, 3)
 
 

@@ -17,6 +17,7 @@ from commentsense.operators.states import is_valid_state
 
 
 def rate(flag: str) -> Column:
+    """``100 * sum(flag) / rows`` of a group, unrounded."""
     return F.lit(100.0) * F.sum(F.col(flag)) / F.count(F.lit(1))
 
 
@@ -55,14 +56,17 @@ def sentiment_by_state(scored: DataFrame, state_col: str = "state", with_count:
 
 
 def sentiment_by_comment_score(scored: DataFrame) -> DataFrame:
+    """Per exact comment score, unbinned; negative scores included."""
     return sentiment_by(scored, "comment_score")
 
 
 def sentiment_by_submission_score(scored: DataFrame) -> DataFrame:
+    """Per exact thread score, renamed ``submission_score``."""
     return sentiment_by(scored, "story_score", alias="submission_score")
 
 
 def sentiment_by_gilded(scored: DataFrame) -> DataFrame:
+    """Per raw gilded value (0, 1, 2 and higher kept apart)."""
     return sentiment_by(scored, "gilded")
 
 

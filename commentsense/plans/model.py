@@ -245,4 +245,5 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a model saved by ``save_model``."""
     return PipelineModel.load(path)

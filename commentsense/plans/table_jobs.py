@@ -79,60 +79,73 @@ def _text_form(spark: SparkSession, folder: str, form: str) -> DataFrame:
 
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, text): each body lowercased, tabs and line feeds turned into spaces."""
     c = tables.read_comments(spark, folder, ["id", "body"])
     return c.select("id", T.normalize_text("body").alias("text"))
 
 
 def unwrap_markdown_links(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, text): normalized bodies with Markdown links rewritten greedily to their anchors."""
     c = tables.read_comments(spark, folder, ["id", "body"])
     return c.select("id", T.unwrap_links_greedy(T.normalize_text("body")).alias("text"))
 
 
 def unwrap_markdown_links_each(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, text): normalized bodies with each Markdown link replaced by its anchor alone."""
     c = tables.read_comments(spark, folder, ["id", "body"])
     return c.select("id", T.unwrap_links_each(T.normalize_text("body")).alias("text"))
 
 
 def tokenize_body(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, tokens): word and punctuation tokens of the link-rewritten text."""
     c = tables.read_comments(spark, folder, ["id", "body"])
     return c.select("id", T.tokenize(T.unwrap_links_greedy(T.normalize_text("body"))).alias("tokens"))
 
 
 def restore_contractions(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, tokens): tokens with apostrophe-less contractions restored."""
     c = tables.read_comments(spark, folder, ["id", "body"])
     text = T.unwrap_links_greedy(T.normalize_text("body"))
     return c.select("id", T.restore_contractions(T.tokenize(text)).alias("tokens"))
 
 
 def drop_url_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, tokens): the final token list, URL and www tokens removed."""
     return _text_form(spark, folder, "tokens")
 
 
 def parsed_text(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, parsed_text): final tokens joined by single spaces."""
     return _text_form(spark, folder, "parsed_text")
 
 
 def split_clauses(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, clauses): final tokens cut at the six punctuation marks."""
     return _text_form(spark, folder, "clauses")
 
 
 def unigrams(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, unigrams): final tokens other than the marks."""
     return _text_form(spark, folder, "unigrams")
 
 
 def bigrams(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, bigrams): adjacent pairs inside each clause, joined by an underscore."""
     return _text_form(spark, folder, "bigrams")
 
 
 def trigrams(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, trigrams): adjacent triples inside each clause, joined by underscores."""
     return _text_form(spark, folder, "trigrams")
 
 
 def feature_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, terms): the model input, unigrams then bigrams; an empty list for a NULL body."""
     return _text_form(spark, folder, "terms")
 
 
 def sanitize_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The four text forms, each as one space-joined string, of every comment with a body."""
     return build_sanitized(tables.read_comments(spark, folder, ["id", "body"]))
 
 
@@ -188,6 +201,7 @@ def sql_over_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, body, assignment_id, label_code) for every pairing of a comment row and an answer."""
     comments = tables.read_comments(spark, folder, ["id", "body"])
     labels = tables.read_labels(spark, folder).select("input_id", "assignment_id", "label_code")
     return join_labels(comments, labels).select("id", "body", "assignment_id", "label_code")
@@ -205,6 +219,7 @@ def _submission_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_submissions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments with their thread title and score through the key derived from link_id."""
     joined = join_submissions(_submission_rows(spark, folder), tables.read_threads(spark, folder))
     return joined.select("id", "state", "time", "gilded", "title", "story_score", "comment_score")
 
@@ -222,43 +237,52 @@ def sql_strip_prefix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def binarize_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """(assignment_id, id, positive, negative): each crowd answer as two 0/1 targets."""
     labels = tables.read_labels(spark, folder)
     out = binarize_labels(labels, "label_code")
     return out.select("assignment_id", F.col("input_id").alias("id"), "positive", "negative")
 
 
 def filter_quoted(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, body) of comments that have a body not starting with a quoted reply."""
     return filters.filter_quoted(tables.read_comments(spark, folder, ["id", "body"]))
 
 
 def filter_marker(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, body) of comments that have a body without the sarcasm tag."""
     return filters.filter_marker(tables.read_comments(spark, folder, ["id", "body"]))
 
 
 def filter_marker_as_run(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, body) of comments whose body has no lowercase s (the legacy filter)."""
     comments = tables.read_comments(spark, folder, ["id", "body"])
     return filters.filter_marker(comments, marker=filters.AS_RUN_MARKER)
 
 
 def sample_with_replacement(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded sample of about 20% of the comment rows, with replacement, for trial runs."""
     return filters.sample_with_replacement(tables.read_comments(spark, folder), 0.2, seed=17)
 
 
 def strip_id_prefix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, link_id, thread_id): each comment's thread key, link_id minus three characters."""
     c = tables.read_comments(spark, folder, ["id", "link_id"])
     return c.select("id", "link_id", strip_id_prefix("link_id").alias("thread_id"))
 
 
 def epoch_to_date_job(spark: SparkSession, folder: str) -> DataFrame:
+    """(id, created_utc, date): the UTC day each comment was posted."""
     c = tables.read_comments(spark, folder, ["id", "created_utc"])
     return c.select("id", "created_utc", epoch_to_date("created_utc").alias("date"))
 
 
 def labeled_training_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The training input: labeled comments with their terms and two 0/1 targets."""
     return training_rows(tables.read_comments(spark, folder), tables.read_labels(spark, folder))
 
 
 def enrich_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The scoring input: eligible comments joined to their threads, with their terms."""
     return build_enriched(tables.read_comments(spark, folder), tables.read_threads(spark, folder))
 
 
@@ -280,6 +304,7 @@ def _training_inputs(spark: SparkSession, folder: str):
 
 
 def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """(term, rows): terms found in at least five labeled rows."""
     comments, labels = _training_inputs(spark, folder)
     return M.fit_vocabulary(training_rows(comments, labels))
 
@@ -352,10 +377,12 @@ def train_sentiment_models(spark: SparkSession, folder: str, seed: int = 42) ->
 
 
 def evaluate_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, then per target: held-out rows, positives and exact AUC."""
     return jobs.evaluate(spark, _trained(spark, folder))
 
 
 def holdout_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, then every held-out row's class-1 probability and label, per target."""
     return jobs.holdout_scores(spark, _trained(spark, folder))
 
 
@@ -368,6 +395,7 @@ def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_whole_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, save, then score every eligible comment with the saved model into Parquet."""
     trained = _trained(spark, folder)
     return jobs.score_whole_corpus(
         spark,
@@ -379,6 +407,7 @@ def score_whole_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_sentiment_entry(spark: SparkSession, folder: str) -> DataFrame:
+    """Per valid state: comments and rates, with each classifier fitted once on all labels."""
     return jobs.state_sentiment_entry(
         spark,
         tables.read_comments(spark, folder),
@@ -389,6 +418,7 @@ def state_sentiment_entry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentiment_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job (train, score, six reports, evaluation); returns the long-form report."""
     return jobs.sentiment_report_job(
         spark,
         tables.read_comments(spark, folder),

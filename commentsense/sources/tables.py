@@ -81,6 +81,7 @@ REGION_SCHEMA = T.StructType(
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -29,6 +29,7 @@ def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1)
 
 
 def tokenized_lines(lines: DataFrame) -> DataFrame:
+    """The four text forms of every good line whose body is a JSON string."""
     records = parse_comment_lines(lines, keep=["dump_line_id"]).where(F.col("body").isNotNull())
     forms = sanitize_strings(records.select("dump_line_id", "id", "body")).drop("body")
     return forms.select("dump_line_id", "id", "parsed_text", "unigrams", "bigrams", "trigrams")
