@@ -75,8 +75,8 @@ def order_by_day(daily: DataFrame, date_col: str = "date") -> DataFrame:
     return daily.orderBy(F.col(date_col).asc())
 
 
-# The six reports: name, key column, key expression over a scored row, and
-# the folder each is written to.
+# The six reports: the report name (also its key column) and the folder
+# each is written to.
 REPORTS: tuple[tuple[str, str], ...] = (
     ("title", "total"),
     ("date", "day"),

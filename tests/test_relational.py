@@ -153,3 +153,47 @@ def test_sample_with_replacement_is_seeded(spark):
     assert abs(a.count() - n) <= 5 * n ** 0.5
     assert sorted(r.id for r in a.collect()) == sorted(r.id for r in b.collect())
     assert a.groupBy("id").count().where(F.col("count") > 1).count() > 0
+
+
+def test_six_reports_equal_single_reports_on_random_rows(spark):
+    import random
+
+    rnd = random.Random(11)
+    states = ["Ohio", "Texas", "texas", None, "Canada"]
+    rows = [
+        (f"c{i}", rnd.choice(states), rnd.choice([0, 1, 2, None]), rnd.randrange(0, 10 * 86400),
+         rnd.choice(["A", "B", None]), rnd.randrange(-3, 4), rnd.choice([1, 2, None]),
+         float(rnd.random() < 0.4), float(rnd.random() < 0.3))
+        for i in range(500)
+    ]
+    scored = _scored(spark, rows)
+    long_form = {(r.report, r.key): (r.Positive, r.Negative) for r in reports.six_reports(scored).collect()}
+    singles = {
+        "title": reports.sentiment_by_title(scored),
+        "date": reports.sentiment_by_day(scored),
+        "state": reports.sentiment_by_state(scored),
+        "comment_score": reports.sentiment_by_comment_score(scored),
+        "submission_score": reports.sentiment_by_submission_score(scored),
+        "gilded": reports.sentiment_by_gilded(scored),
+    }
+    expected = {}
+    for name, df in singles.items():
+        for r in df.collect():
+            key = None if r[0] is None else str(r[0])
+            expected[(name, key)] = (r.Positive, r.Negative)
+    assert long_form == expected
+
+
+def test_join_falls_back_to_sort_merge_beyond_the_bound(spark):
+    c = spark.createDataFrame([(f"c{i}", f"t3_{i % 7}") for i in range(100)], "id string, link_id string")
+    t = spark.createDataFrame([(str(i), f"T{i}", i) for i in range(5)], "id string, title string, score long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = join_submissions(c, t, broadcast_max_rows=0)
+        small = join_submissions(c, t)
+        plan_big = big._jdf.queryExecution().executedPlan().toString()
+        plan_small = small._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan_big and "BroadcastHashJoin" in plan_small
+        assert sorted(big.collect()) == sorted(small.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
