@@ -18,8 +18,8 @@ from pyspark.sql import SparkSession
 
 from commentsense.functions.lexicon import CONTRACTIONS
 from commentsense.functions.text import (
-    GREEDY_LINK_PATTERN,
     TOKEN_PATTERN,
+    WORD,
     URL_TOKEN_PATTERN,
     WWW_TOKEN_PATTERN,
     CLAUSE_CUT_PATTERN,
@@ -37,13 +37,41 @@ def contraction_map_sql(mapping: dict[str, str] | None = None) -> str:
     return "map(" + ", ".join(f"{_str(k)}, {_str(v)}" for k, v in pairs.items()) + ")"
 
 
+def _last_start_sql(s: str, pattern: str) -> str:
+    """SQL: 1-based start of the last match of a fixed-width pattern in ``s``; 0 if none."""
+    return (
+        f"CASE WHEN {s} RLIKE {_str(pattern)} "
+        f"THEN length(regexp_extract({s}, {_str('(?s)^(.*)' + pattern)}, 1)) + 1 ELSE 0 END"
+    )
+
+
+def greedy_link_step_sql(cur: str) -> str:
+    """SQL text of ``functions.text.greedy_link_step``: one linear-time greedy rewrite step."""
+    link = r"\]\(https?://" + WORD
+
+    def bind(value: str, var: str, body: str) -> str:
+        return f"element_at(transform(array({value}), {var} -> {body}), 1)"
+
+    rewritten = (
+        f"concat(substring({cur}, 1, p - 1), substring({cur}, p + 1, q - p - 1), "
+        f"substring({cur}, lp + 1))"
+    )
+    open_ = bind(_last_start_sql(f"substring({cur}, 1, q - 1)", r"\["), "p",
+                 f"CASE WHEN p > 0 THEN {rewritten} ELSE {cur} END")
+    link_ = bind(_last_start_sql(f"substring({cur}, 1, d - 1)", link), "q",
+                 f"CASE WHEN q > 0 THEN {open_} ELSE {cur} END")
+    dot = bind(_last_start_sql(f"substring({cur}, 1, lp - 1)", r"\." + WORD), "d",
+               f"CASE WHEN d > 0 THEN {link_} ELSE {cur} END")
+    return bind(_last_start_sql(cur, r"\)"), "lp", f"CASE WHEN lp > 0 THEN {dot} ELSE {cur} END")
+
+
 def tokens_sql(body: str) -> str:
     """SQL expression: the final token list of ``body`` (greedy link rewrite)."""
     text = f"translate(lower({body}), {_str(chr(9) + chr(10))}, '  ')"
     step = (
         "(acc, x) -> named_struct('prev', acc.cur, 'cur', "
         f"CASE WHEN acc.cur = acc.prev OR NOT contains(acc.cur, '](http') THEN acc.cur "
-        f"ELSE regexp_replace(acc.cur, {_str(GREEDY_LINK_PATTERN)}, '$1$2$3') END)"
+        f"ELSE {greedy_link_step_sql('acc.cur')} END)"
     )
     folded = (
         f"aggregate(array_repeat(0, CAST(regexp_count(t, {_str(chr(92) + '[')}) AS INT)), "

@@ -82,6 +82,77 @@ def normalize_text(body: Column | str) -> Column:
     return F.translate(F.lower(_col(body)), "\t\n", "  ")
 
 
+def _bind(value: Column, fn) -> Column:
+    """Evaluate ``value`` once and pass it to ``fn`` (a one-element array transform)."""
+    return F.element_at(F.transform(F.array(value), fn), 1)
+
+
+def _last_start(s: Column, pattern: str) -> Column:
+    """1-based start of the last match of a fixed-width ``pattern`` in ``s``; 0 if none.
+
+    ``^(.*)X`` with a greedy ``.*`` and a fixed-width ``X`` backtracks once
+    over the string, so this is linear in its length.
+    """
+    head = F.regexp_extract(s, "(?s)^(.*)" + pattern, 1)
+    return F.when(s.rlike(pattern), F.length(head) + 1).otherwise(F.lit(0))
+
+
+def _prefix(s: Column, end: Column) -> Column:
+    """``s`` up to, not including, 1-based position ``end``."""
+    return F.substring(s, F.lit(1), end - 1)
+
+
+def greedy_link_step(cur: Column) -> Column:
+    """One step of the greedy link rewrite, in linear time.
+
+    The greedy pattern keeps the text before the last usable ``[``, the text
+    between it and the last usable ``](http(s)://`` and the text after the
+    last ``)``. "Usable" is decided by four positions, each found by one
+    backward scan: the last ``)``; the last ``.`` followed by a word
+    character before it; the last ``](http(s)://`` plus a word character
+    that ends before that dot; the last ``[`` before that. This gives the
+    same result as ``GREEDY_LINK_PATTERN`` without its nested backtracking,
+    which can take minutes on long comments full of brackets.
+    """
+    link = r"\]\(https?://" + WORD
+
+    def with_paren(lp):
+        def with_dot(d):
+            def with_link(q):
+                def with_open(p):
+                    rewritten = F.concat(
+                        _prefix(cur, p),
+                        F.substring(cur, p + 1, q - p - 1),
+                        F.substring(cur, lp + 1, 2**31 - 1),
+                    )
+                    return F.when(p > 0, rewritten).otherwise(cur)
+
+                return F.when(q > 0, _bind(_last_start(_prefix(cur, q), r"\["), with_open)).otherwise(cur)
+
+            return F.when(d > 0, _bind(_last_start(_prefix(cur, d), link), with_link)).otherwise(cur)
+
+        return F.when(lp > 0, _bind(_last_start(_prefix(cur, lp), r"\." + WORD), with_dot)).otherwise(cur)
+
+    return _bind(_last_start(cur, r"\)"), with_paren)
+
+
+def unwrap_links_greedy_regex(text: Column | str) -> Column:
+    """The greedy rewrite by its defining regular expression (slow on adversarial text)."""
+    t = _col(text)
+    steps = F.array_repeat(F.lit(0), F.regexp_count(t, F.lit(r"\[")).cast("int"))
+
+    def step(acc: Column, _x: Column) -> Column:
+        done = (acc["cur"] == acc["prev"]) | ~acc["cur"].contains("](http")
+        nxt = F.when(done, acc["cur"]).otherwise(
+            F.regexp_replace(acc["cur"], GREEDY_LINK_PATTERN, "$1$2$3")
+        )
+        return F.struct(acc["cur"].alias("prev"), nxt.alias("cur"))
+
+    start = F.struct(F.lit(None).cast("string").alias("prev"), t.alias("cur"))
+    folded = F.aggregate(steps, start, step, lambda acc: acc["cur"])
+    return F.when(t.contains("](http"), folded).otherwise(t)
+
+
 def unwrap_links_greedy(text: Column | str) -> Column:
     """Rewrite Markdown links the greedy way until no link is left.
 
@@ -96,9 +167,7 @@ def unwrap_links_greedy(text: Column | str) -> Column:
 
     def step(acc: Column, _x: Column) -> Column:
         done = (acc["cur"] == acc["prev"]) | ~acc["cur"].contains("](http")
-        nxt = F.when(done, acc["cur"]).otherwise(
-            F.regexp_replace(acc["cur"], GREEDY_LINK_PATTERN, "$1$2$3")
-        )
+        nxt = F.when(done, acc["cur"]).otherwise(greedy_link_step(acc["cur"]))
         return F.struct(acc["cur"].alias("prev"), nxt.alias("cur"))
 
     start = F.struct(F.lit(None).cast("string").alias("prev"), t.alias("cur"))

@@ -153,3 +153,29 @@ def test_result_does_not_depend_on_partitioning(spark, sf001):
 def test_unicode_edges(spark, body, expected):
     df = spark.createDataFrame([(body,)], "body string")
     assert df.select(T.clean_tokens("body")).first()[0] == expected
+
+
+link_bits = st.lists(
+    st.sampled_from(["[", "]", "(", ")", "](http://", "](https://", ".", "a", "é", "_", " ", "x.y", ")."]),
+    max_size=25,
+).map("".join)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(link_bits, min_size=1, max_size=10))
+def test_linear_greedy_rewrite_equals_its_pattern(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(T.unwrap_links_greedy("t").alias("a"), T.unwrap_links_greedy_regex("t").alias("b")).collect()
+    assert all(r.a == r.b for r in got)
+
+
+def test_greedy_rewrite_is_fast_on_bracket_spam(spark):
+    import time
+
+    # Made-up spam comment for the test: many unclosed links, the worst case
+    # for a backtracking pattern.
+    spam = "[x](http://a.b" * 1000 + " c"
+    df = spark.createDataFrame([(spam,)], "t string")
+    start = time.time()
+    assert df.select(T.unwrap_links_greedy("t")).first()[0] == spam
+    assert time.time() - start < 30
