@@ -53,8 +53,10 @@ EACH_LINK_PATTERN = (
 
 # Tokens removed as URLs: an http(s) address with a dotted host, or a token
 # starting with "www", any character, word characters, any character and a
-# word character.
-URL_TOKEN_PATTERN = r"(?s)https?://" + WORD + r"+.*\." + WORD
+# word character. In the first pattern "one word character, then anything"
+# matches exactly what "word characters, then anything" does, and it does not
+# backtrack quadratically on a long token without a dot.
+URL_TOKEN_PATTERN = r"(?s)https?://" + WORD + r".*\." + WORD
 WWW_TOKEN_PATTERN = r"(?s)^www." + WORD + r"+." + WORD
 
 # A standalone mark between two spaces, used to cut " a b . c " into clauses.

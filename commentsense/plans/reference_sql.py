@@ -15,10 +15,12 @@ from commentsense.functions.text import (
     EACH_LINK_PATTERN,
     GREEDY_LINK_PATTERN,
     TOKEN_PATTERN,
-    URL_TOKEN_PATTERN,
     WWW_TOKEN_PATTERN,
 )
 
+# URL tokens in their defining form (DuckDB's engine does not backtrack).
+_URL_TOKEN = r"(?s)https?://[\p{L}\p{N}_]+.*\.[\p{L}\p{N}_]+"
+
 
 def _q(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
@@ -60,7 +62,7 @@ restored AS (
 ),
 final AS (
   SELECT b.*, n.t AS t_norm, r.t AS t_link, r.tk AS tk_raw, r.tc AS tk_con,
-    list_filter(r.tc, lambda w: NOT regexp_matches(w, {_q(URL_TOKEN_PATTERN)})
+    list_filter(r.tc, lambda w: NOT regexp_matches(w, {_q(_URL_TOKEN)})
                              AND NOT regexp_matches(w, {_q(WWW_TOKEN_PATTERN)})) AS ft
   FROM base b JOIN norm n USING (rid) JOIN restored r USING (rid)
 )"""
