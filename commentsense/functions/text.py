@@ -46,9 +46,11 @@ GREEDY_LINK_PATTERN = (
 
 # A single Markdown link whose anchor has no brackets and whose target has
 # no ")" or space, starts with http(s):// and a word character, and later
-# holds a "." followed by a word character.
+# holds a "." followed by a word character. The "later holds" condition is a
+# lookahead and the rest of the target is matched possessively, so a long
+# target without a closing ")" is scanned once instead of backtracked.
 EACH_LINK_PATTERN = (
-    r"\[([^\[\]]*)\]\(https?://" + WORD + r"[^) ]*\." + WORD + r"[^) ]*\)"
+    r"\[([^\[\]]*)\]\(https?://" + WORD + r"(?=[^) ]*\." + WORD + r")[^) ]*+\)"
 )
 
 # Tokens removed as URLs: an http(s) address with a dotted host, or a token

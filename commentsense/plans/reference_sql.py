@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from commentsense.functions.lexicon import CLAUSE_MARKS, CONTRACTIONS
 from commentsense.functions.text import (
-    EACH_LINK_PATTERN,
     GREEDY_LINK_PATTERN,
     TOKEN_PATTERN,
     WWW_TOKEN_PATTERN,
 )
 
-# URL tokens in their defining form (DuckDB's engine does not backtrack).
+# One Markdown link, and URL tokens, in their defining forms (DuckDB's engine
+# does not backtrack, so these need no rewriting).
+_EACH_LINK = r"\[([^\[\]]*)\]\(https?://[\p{L}\p{N}_][^) ]*\.[\p{L}\p{N}_][^) ]*\)"
 _URL_TOKEN = r"(?s)https?://[\p{L}\p{N}_]+.*\.[\p{L}\p{N}_]+"
 
 
@@ -107,7 +108,7 @@ GREEDY_UNWRAPPED_TEXT_SQL = f"WITH RECURSIVE {_COMMENT_TEXT} SELECT id, t_link A
 
 EACH_UNWRAPPED_TEXT_SQL = (
     f"SELECT id, regexp_replace(translate({_LOWER.format(x='body')}, chr(9) || chr(10), '  '), "
-    f"{_q(EACH_LINK_PATTERN)}, '\\1', 'g') AS text FROM forum_comments"
+    f"{_q(_EACH_LINK)}, '\\1', 'g') AS text FROM forum_comments"
 )
 
 BODY_TOKENS_SQL = f"WITH RECURSIVE {_COMMENT_TEXT} SELECT id, tk_raw AS tokens FROM final"

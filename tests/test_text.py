@@ -179,3 +179,15 @@ def test_greedy_rewrite_is_fast_on_bracket_spam(spark):
     start = time.time()
     assert df.select(T.unwrap_links_greedy("t")).first()[0] == spam
     assert time.time() - start < 30
+
+
+def test_each_link_rewrite_is_fast_on_unclosed_targets(spark):
+    import time
+
+    # Made-up spam comment for the test: one link target with thousands of
+    # dots and no closing parenthesis.
+    spam = "[a](http://" + "x." * 20000 + "y z"
+    df = spark.createDataFrame([(spam,)], "t string")
+    start = time.time()
+    assert df.select(T.unwrap_links_each("t")).first()[0] == spam
+    assert time.time() - start < 5
