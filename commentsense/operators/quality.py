@@ -43,3 +43,25 @@ def label_agreement(labels: DataFrame, id_col: str = "input_id", label_col: str
         F.sum("negative").cast("bigint").alias("negative_votes"),
         (F.min(pair) == F.max(pair)).alias("agree"),
     )
+
+
+def worker_agreement(labels: DataFrame, label_col: str = "label_code") -> DataFrame:
+    """Per crowd worker: answers, answers on comments with other answers, and how many of
+    those agree with every other answer on the comment.
+
+    An answer agrees with all the others exactly when the comment's answers are
+    unanimous, so one per-comment aggregate (partial, map-side) is joined back
+    to the answers by comment id; no answer is compared pairwise.
+    """
+    answers = labels.select("worker_id", F.col("input_id").alias("id"), *label_targets(label_col))
+    per_comment = label_agreement(labels, label_col=label_col).select("id", "answers", "agree")
+    joined = answers.join(per_comment, "id", "inner")
+    shared = F.col("answers") > 1
+    return joined.groupBy("worker_id").agg(
+        F.count(F.lit(1)).alias("answers"),
+        F.sum(shared.cast("long")).alias("shared_answers"),
+        F.sum((shared & F.col("agree")).cast("long")).alias("unanimous_answers"),
+    ).withColumn(
+        "agreement",
+        F.when(F.col("shared_answers") > 0, F.lit(100.0) * F.col("unanimous_answers") / F.col("shared_answers")),
+    )

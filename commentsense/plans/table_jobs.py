@@ -18,7 +18,7 @@ from commentsense.functions.sql_functions import register_sql_functions
 from commentsense.operators import filters
 from commentsense.operators.joins import bounded_broadcast, join_labels, join_submissions
 from commentsense.operators.quality import label_agreement as agreement_of
-from commentsense.operators.quality import latest_versions
+from commentsense.operators.quality import latest_versions, worker_agreement
 from commentsense.operators.reports import sentiment_by
 from commentsense.operators.labels import binarize_labels
 from commentsense.operators.split import half_of
@@ -444,6 +444,11 @@ def label_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return agreement_of(tables.read_labels(spark, folder))
 
 
+def label_agreement_by_worker(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crowd worker: answers, answers shared with other workers, unanimous ones and the rate."""
+    return worker_agreement(tables.read_labels(spark, folder))
+
+
 def sentiment_by_thread(spark: SparkSession, folder: str) -> DataFrame:
     """Per thread id: comments, Positive, Negative, with the classifiers fitted once.
 

@@ -52,6 +52,7 @@ JOBS = {
     "latest_comment_versions": (Q.latest_comment_versions, S.LATEST_COMMENT_VERSIONS_SQL),
     "label_agreement": (Q.label_agreement, S.LABEL_AGREEMENT_SQL),
     "sarcasm_share": (Q.sarcasm_share, S.SARCASM_SHARE_SQL),
+    "label_agreement_by_worker": (Q.label_agreement_by_worker, S.WORKER_AGREEMENT_SQL),
 }
 
 TABLES = ("forum_comments", "forum_threads", "comment_labels", "comment_dump_lines", "map_regions")
