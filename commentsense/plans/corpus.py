@@ -110,12 +110,12 @@ def training_rows(comments: DataFrame, labels: DataFrame) -> DataFrame:
     return with_t.select("id", "assignment_id", "terms", "positive", "negative")
 
 
-def scoring_rows(comments: DataFrame, marker: str | None = None) -> DataFrame:
+def scoring_rows(comments: DataFrame, marker: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Comments eligible for scoring, with their terms; still keyed by ``link_id``.
 
     The scoring filters run first (they reach the Parquet scan), then the
     tokenizer. The thread join comes after scoring, so only narrow rows are
-    shuffled, never bodies.
+    shuffled, never bodies. ``keep`` names further comment columns to carry.
     """
     kept = eligible_for_scoring(comments) if marker is None else eligible_for_scoring(comments, marker=marker)
     narrow = kept.select(
@@ -125,6 +125,7 @@ def scoring_rows(comments: DataFrame, marker: str | None = None) -> DataFrame:
         F.col("created_utc").alias("time"),
         "gilded",
         F.col("score").alias("comment_score"),
+        *keep,
         "body",
     )
     return with_terms(spread(narrow)).drop("body")

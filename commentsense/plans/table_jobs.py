@@ -465,6 +465,18 @@ def sentiment_by_thread(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment_by(joined, "thread_id", with_count=True)
 
 
+def sentiment_by_day_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: comments, stored versions, Positive, Negative over each comment's latest fetch.
+
+    The daily report counts every stored version of a re-fetched comment;
+    this one counts each comment once, so the two show how much re-fetches
+    move the rates. The classifiers are fitted once on all labeled rows.
+    """
+    comments = tables.read_comments(spark, folder, tables.COMMENT_COLUMNS + ["retrieved_on"])
+    model = jobs.fit_once(spark, comments, tables.read_labels(spark, folder), fresh_dir(spark, "fit"))
+    return jobs.daily_sentiment_latest(comments, tables.read_threads(spark, folder), model)
+
+
 def top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` highest- and lowest-weighted vocabulary terms of each classifier.
 

@@ -56,3 +56,49 @@ def test_model_based_reports(spark, sf001):
     downs = terms.where(F.col("direction") == "down").collect()
     for target in ("positive", "negative"):
         assert min(r.weight for r in ups if r.target == target) >= max(r.weight for r in downs if r.target == target)
+
+
+def test_daily_sentiment_over_latest_versions(spark, sf001, tmp_path):
+    import datetime as dt
+
+    comments = tables.read_comments(spark, sf001, tables.COMMENT_COLUMNS + ["retrieved_on"])
+    threads = tables.read_threads(spark, sf001)
+    model = jobs.fit_once(spark, comments, tables.read_labels(spark, sf001), str(tmp_path / "fit"))
+    base = jobs.daily_sentiment_latest(comments, threads, model)
+
+    # brute force over the driver-side copy of the small table: latest fetch per id,
+    # both scoring filters, a thread behind the link id, grouped by UTC day
+    rows = comments.toPandas()
+    thread_ids = set(threads.toPandas()["id"])
+    latest = rows.sort_values("retrieved_on").groupby("id").tail(1).set_index("id")
+    versions = rows.groupby("id").size()
+    kept = latest[
+        latest["body"].notna()
+        & ~latest["body"].fillna("").str.startswith("&gt")
+        & ~latest["body"].fillna("").str.contains("/s", regex=False)
+        & latest["link_id"].str[3:].isin(thread_ids)
+    ]
+    want = {}
+    for cid, r in kept.iterrows():
+        day = dt.datetime.fromtimestamp(int(r["created_utc"]), dt.timezone.utc).date()
+        n, v = want.get(day, (0, 0))
+        want[day] = (n + 1, v + int(versions[cid]))
+    got = {r.date: r for r in base.collect()}
+    assert {d: (r.comments, r.versions) for d, r in got.items()} == want
+
+    # Made-up re-fetches for the test: an older version with other text and an exact
+    # copy of the latest row for some comments. Rates and comment counts stay put.
+    sample = comments.where(F.col("body").isNotNull()).orderBy("id", "retrieved_on").limit(40)
+    older = sample.withColumn("retrieved_on", F.col("retrieved_on") - 1).withColumn(
+        "body", F.lit("an older made-up version of this comment, great great great")
+    )
+    grown = comments.unionByName(older).unionByName(sample)
+    again = {r.date: r for r in jobs.daily_sentiment_latest(grown, threads, model).collect()}
+    assert set(again) == set(got)
+    for day, r in got.items():
+        assert (again[day].comments, again[day].Positive, again[day].Negative) == (r.comments, r.Positive, r.Negative)
+    # each sampled row adds two stored rows to its comment
+    sampled_ids = [s.id for s in sample.collect()]
+    assert sum(r.versions for r in again.values()) - sum(r.versions for r in got.values()) == sum(
+        2 for cid in sampled_ids if cid in kept.index
+    )
