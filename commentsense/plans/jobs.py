@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentsense.functions.keys import epoch_to_date, strip_id_prefix
@@ -33,6 +33,7 @@ from commentsense.operators.joins import bounded_broadcast, join_submissions
 from commentsense.operators.reports import REPORTS, rate, sentiment_by_state, six_reports
 from commentsense.operators.roc import auc_from_points, curve_from_points, roc_auc, roc_points
 from commentsense.operators.split import half_of
+from commentsense.operators.states import is_valid_state
 from commentsense.plans import model as M
 from commentsense.plans.corpus import scoring_rows, training_rows
 from commentsense.sources.csv_io import write_csv_folder
@@ -177,30 +178,33 @@ def score_comments(comments: DataFrame, threads: DataFrame, model: PipelineModel
     return joined.select(*SCORED_COLUMNS)
 
 
-def daily_sentiment_latest(comments: DataFrame, threads: DataFrame, model: PipelineModel) -> DataFrame:
-    """Per UTC day: the rates over the latest stored version of each comment.
+def latest_version_scores(comments: DataFrame, threads: DataFrame, model: PipelineModel) -> DataFrame:
+    """Scored rows with each comment counted once, by its most recently fetched version.
 
-    Columns: date, comments (distinct comment ids), versions (stored rows of
-    those ids), Positive, Negative. A comment counts once, judged by its most
-    recently fetched version; when that version is not eligible (no body,
-    quoted reply, sarcasm tag) the comment drops out, and so does a comment
-    without a thread.
+    Columns: id, time, state, pos, neg, versions (stored rows of the id). When
+    the latest version is not eligible (no body, quoted reply, sarcasm tag)
+    the comment drops out, and so does a comment without a thread.
 
     Every version is scored in a narrow map first, so no body is shuffled:
     the latest fetch time per id is a partial aggregate over (id,
     retrieved_on), the scored rows are joined to it on (id, retrieved_on),
-    and copies are removed on the same keys without a further shuffle.
+    and copies are removed on the same keys, which the join's partitioning
+    already satisfies.
     """
     latest = comments.groupBy("id").agg(
         F.max("retrieved_on").alias("retrieved_on"), F.count(F.lit(1)).alias("versions")
     )
     scored = M.apply_thresholds(M.probabilities(scoring_rows(comments, keep=("retrieved_on",)), model))
-    narrow = scored.select("id", "retrieved_on", "link_id", "time", "pos", "neg")
+    narrow = scored.select("id", "retrieved_on", "link_id", "time", "state", "pos", "neg")
     current = narrow.join(latest, ["id", "retrieved_on"], "inner").dropDuplicates(["id", "retrieved_on"])
     thread_ids = bounded_broadcast(threads.select(F.col("id").alias("thread_id")).distinct())
     keyed = current.withColumn("thread_id", strip_id_prefix("link_id"))
     with_thread = keyed.join(thread_ids, "thread_id", "left_semi")
-    return with_thread.groupBy(epoch_to_date("time").alias("date")).agg(
+    return with_thread.select("id", "time", "state", "pos", "neg", "versions")
+
+
+def _latest_rates(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("comments"),
         F.sum("versions").alias("versions"),
         rate("pos").alias("Positive"),
@@ -208,6 +212,20 @@ def daily_sentiment_latest(comments: DataFrame, threads: DataFrame, model: Pipel
     )
 
 
+def daily_sentiment_latest(comments: DataFrame, threads: DataFrame, model: PipelineModel) -> DataFrame:
+    """Per UTC day: date, comments (distinct ids), versions, Positive, Negative
+    over the latest stored version of each comment (``latest_version_scores``)."""
+    rows = latest_version_scores(comments, threads, model)
+    return _latest_rates(rows, epoch_to_date("time").alias("date"))
+
+
+def state_sentiment_latest(comments: DataFrame, threads: DataFrame, model: PipelineModel) -> DataFrame:
+    """Per valid US state of the latest version's flair: state, comments,
+    versions, Positive, Negative (``latest_version_scores``)."""
+    rows = latest_version_scores(comments, threads, model).where(is_valid_state(F.col("state")))
+    return _latest_rates(rows, F.col("state"))
+
+
 def score_whole_corpus(
     spark: SparkSession, comments: DataFrame, threads: DataFrame, model_path: str, out_path: str
 ) -> DataFrame:

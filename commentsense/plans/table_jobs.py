@@ -477,6 +477,17 @@ def sentiment_by_day_latest(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.daily_sentiment_latest(comments, tables.read_threads(spark, folder), model)
 
 
+def sentiment_by_state_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per valid US state: comments, stored versions, Positive, Negative over each comment's latest fetch.
+
+    The state read from the latest version's flair; each comment counts once.
+    The classifiers are fitted once on all labeled rows.
+    """
+    comments = tables.read_comments(spark, folder, tables.COMMENT_COLUMNS + ["retrieved_on"])
+    model = jobs.fit_once(spark, comments, tables.read_labels(spark, folder), fresh_dir(spark, "fit"))
+    return jobs.state_sentiment_latest(comments, tables.read_threads(spark, folder), model)
+
+
 def top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` highest- and lowest-weighted vocabulary terms of each classifier.
 

@@ -86,6 +86,16 @@ def test_daily_sentiment_over_latest_versions(spark, sf001, tmp_path):
     got = {r.date: r for r in base.collect()}
     assert {d: (r.comments, r.versions) for d, r in got.items()} == want
 
+    from commentsense.functions.lexicon import STATE_NAMES
+
+    want_states = {}
+    for cid, r in kept[kept["author_flair_text"].isin(list(STATE_NAMES))].iterrows():
+        n, v = want_states.get(r["author_flair_text"], (0, 0))
+        want_states[r["author_flair_text"]] = (n + 1, v + int(versions[cid]))
+    states = jobs.state_sentiment_latest(comments, threads, model).collect()
+    assert {r.state: (r.comments, r.versions) for r in states} == want_states
+    assert all(0 <= r.Positive <= 100 and 0 <= r.Negative <= 100 for r in states)
+
     # Made-up re-fetches for the test: an older version with other text and an exact
     # copy of the latest row for some comments. Rates and comment counts stay put.
     sample = comments.where(F.col("body").isNotNull()).orderBy("id", "retrieved_on").limit(40)
