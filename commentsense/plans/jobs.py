@@ -181,7 +181,7 @@ def score_comments(comments: DataFrame, threads: DataFrame, model: PipelineModel
 def latest_version_scores(comments: DataFrame, threads: DataFrame, model: PipelineModel) -> DataFrame:
     """Scored rows with each comment counted once, by its most recently fetched version.
 
-    Columns: id, time, state, pos, neg, versions (stored rows of the id). When
+    Columns: id, thread_id, time, state, pos, neg, versions (stored rows of the id). When
     the latest version is not eligible (no body, quoted reply, sarcasm tag)
     the comment drops out, and so does a comment without a thread.
 
@@ -200,7 +200,7 @@ def latest_version_scores(comments: DataFrame, threads: DataFrame, model: Pipeli
     thread_ids = bounded_broadcast(threads.select(F.col("id").alias("thread_id")).distinct())
     keyed = current.withColumn("thread_id", strip_id_prefix("link_id"))
     with_thread = keyed.join(thread_ids, "thread_id", "left_semi")
-    return with_thread.select("id", "time", "state", "pos", "neg", "versions")
+    return with_thread.select("id", "thread_id", "time", "state", "pos", "neg", "versions")
 
 
 def _latest_rates(rows: DataFrame, key: Column) -> DataFrame:
@@ -226,6 +226,19 @@ def state_sentiment_latest(comments: DataFrame, threads: DataFrame, model: Pipel
     return _latest_rates(rows, F.col("state"))
 
 
+def title_sentiment_latest(comments: DataFrame, threads: DataFrame, model: PipelineModel) -> DataFrame:
+    """Per thread title: title, comments, versions, Positive, Negative over the
+    latest stored version of each comment (``latest_version_scores``).
+
+    Threads that share a title merge, as in the title report; a thread id
+    stored under several rows counts each of its comments once per row, as
+    the thread join of the scoring stage does.
+    """
+    rows = latest_version_scores(comments, threads, model)
+    titles = bounded_broadcast(threads.select(F.col("id").alias("thread_id"), "title"))
+    return _latest_rates(rows.join(titles, "thread_id", "inner"), F.col("title"))
+
+
 def score_whole_corpus(
     spark: SparkSession, comments: DataFrame, threads: DataFrame, model_path: str, out_path: str
 ) -> DataFrame:

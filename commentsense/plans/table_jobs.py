@@ -488,6 +488,17 @@ def sentiment_by_state_latest(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.state_sentiment_latest(comments, tables.read_threads(spark, folder), model)
 
 
+def sentiment_by_title_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per thread title: comments, stored versions, Positive, Negative over each comment's latest fetch.
+
+    Threads sharing a title merge. The classifiers are fitted once on all
+    labeled rows.
+    """
+    comments = tables.read_comments(spark, folder, tables.COMMENT_COLUMNS + ["retrieved_on"])
+    model = jobs.fit_once(spark, comments, tables.read_labels(spark, folder), fresh_dir(spark, "fit"))
+    return jobs.title_sentiment_latest(comments, tables.read_threads(spark, folder), model)
+
+
 def top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` highest- and lowest-weighted vocabulary terms of each classifier.
 

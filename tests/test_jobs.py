@@ -96,6 +96,15 @@ def test_daily_sentiment_over_latest_versions(spark, sf001, tmp_path):
     assert {r.state: (r.comments, r.versions) for r in states} == want_states
     assert all(0 <= r.Positive <= 100 and 0 <= r.Negative <= 100 for r in states)
 
+    thread_rows = threads.toPandas()
+    want_titles = {}
+    for cid, r in kept.iterrows():
+        for title in thread_rows.loc[thread_rows["id"] == r["link_id"][3:], "title"]:
+            n, v = want_titles.get(title, (0, 0))
+            want_titles[title] = (n + 1, v + int(versions[cid]))
+    titles = jobs.title_sentiment_latest(comments, threads, model).collect()
+    assert {r.title: (r.comments, r.versions) for r in titles} == want_titles
+
     # Made-up re-fetches for the test: an older version with other text and an exact
     # copy of the latest row for some comments. Rates and comment counts stay put.
     sample = comments.where(F.col("body").isNotNull()).orderBy("id", "retrieved_on").limit(40)
