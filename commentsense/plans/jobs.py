@@ -185,18 +185,19 @@ def latest_version_scores(comments: DataFrame, threads: DataFrame, model: Pipeli
     the latest version is not eligible (no body, quoted reply, sarcasm tag)
     the comment drops out, and so does a comment without a thread.
 
-    Every version is scored in a narrow map first, so no body is shuffled:
-    the latest fetch time per id is a partial aggregate over (id,
-    retrieved_on), the scored rows are joined to it on (id, retrieved_on),
-    and copies are removed on the same keys, which the join's partitioning
-    already satisfies.
+    Every version is scored in a narrow map first, so no body is shuffled.
+    Copies (equal id and retrieved_on) are removed with a map-side partial
+    aggregate, so a hot group of copies shrinks before its shuffle; the
+    join to the latest fetch time per id (itself a partial aggregate) then
+    reuses that (id, retrieved_on) partitioning for the scored side.
     """
     latest = comments.groupBy("id").agg(
         F.max("retrieved_on").alias("retrieved_on"), F.count(F.lit(1)).alias("versions")
     )
     scored = M.apply_thresholds(M.probabilities(scoring_rows(comments, keep=("retrieved_on",)), model))
     narrow = scored.select("id", "retrieved_on", "link_id", "time", "state", "pos", "neg")
-    current = narrow.join(latest, ["id", "retrieved_on"], "inner").dropDuplicates(["id", "retrieved_on"])
+    unique = narrow.dropDuplicates(["id", "retrieved_on"])
+    current = unique.join(latest, ["id", "retrieved_on"], "inner")
     thread_ids = bounded_broadcast(threads.select(F.col("id").alias("thread_id")).distinct())
     keyed = current.withColumn("thread_id", strip_id_prefix("link_id"))
     with_thread = keyed.join(thread_ids, "thread_id", "left_semi")
