@@ -465,6 +465,13 @@ def sentiment_by_thread(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment_by(joined, "thread_id", with_count=True)
 
 
+def _latest_report(spark: SparkSession, folder: str, report) -> DataFrame:
+    """Fit both classifiers once on all labeled rows, then run a latest-version report."""
+    comments = tables.read_comments(spark, folder, tables.COMMENT_COLUMNS + ["retrieved_on"])
+    model = jobs.fit_once(spark, comments, tables.read_labels(spark, folder), fresh_dir(spark, "fit"))
+    return report(comments, tables.read_threads(spark, folder), model)
+
+
 def sentiment_by_day_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: comments, stored versions, Positive, Negative over each comment's latest fetch.
 
@@ -472,20 +479,16 @@ def sentiment_by_day_latest(spark: SparkSession, folder: str) -> DataFrame:
     this one counts each comment once, so the two show how much re-fetches
     move the rates. The classifiers are fitted once on all labeled rows.
     """
-    comments = tables.read_comments(spark, folder, tables.COMMENT_COLUMNS + ["retrieved_on"])
-    model = jobs.fit_once(spark, comments, tables.read_labels(spark, folder), fresh_dir(spark, "fit"))
-    return jobs.daily_sentiment_latest(comments, tables.read_threads(spark, folder), model)
+    return _latest_report(spark, folder, jobs.daily_sentiment_latest)
 
 
 def sentiment_by_state_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Per valid US state: comments, stored versions, Positive, Negative over each comment's latest fetch.
 
-    The state read from the latest version's flair; each comment counts once.
+    The state is read from the latest version's flair; each comment counts once.
     The classifiers are fitted once on all labeled rows.
     """
-    comments = tables.read_comments(spark, folder, tables.COMMENT_COLUMNS + ["retrieved_on"])
-    model = jobs.fit_once(spark, comments, tables.read_labels(spark, folder), fresh_dir(spark, "fit"))
-    return jobs.state_sentiment_latest(comments, tables.read_threads(spark, folder), model)
+    return _latest_report(spark, folder, jobs.state_sentiment_latest)
 
 
 def sentiment_by_title_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -494,9 +497,7 @@ def sentiment_by_title_latest(spark: SparkSession, folder: str) -> DataFrame:
     Threads sharing a title merge. The classifiers are fitted once on all
     labeled rows.
     """
-    comments = tables.read_comments(spark, folder, tables.COMMENT_COLUMNS + ["retrieved_on"])
-    model = jobs.fit_once(spark, comments, tables.read_labels(spark, folder), fresh_dir(spark, "fit"))
-    return jobs.title_sentiment_latest(comments, tables.read_threads(spark, folder), model)
+    return _latest_report(spark, folder, jobs.title_sentiment_latest)
 
 
 def top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
