@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentsense.llm import byte_bpe, quality_rules
+from commentsense.llm import byte_bpe, near_duplicates, packing, quality_rules
 from commentsense.llm.common import read_documents
 
 
@@ -27,6 +27,30 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint (hex) and the smallest id in its near-duplicate group."""
+    groups = near_duplicates.near_duplicate_groups(read_documents(spark, folder))
+    return groups.select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "component_id",
+    )
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per piece of a document: where it stands in which training sequence."""
+    pieces = packing.pack(read_documents(spark, folder), packing.tokenizer_path())
+    return pieces.select(
+        "doc_id",
+        "start",
+        (F.length("ids") / packing.ID_BYTES).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
 def clean_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: word, symbol and repetition counts, and the verdict of line-first cleaning."""
     docs = read_documents(spark, folder).select("doc_id", "text")
