@@ -15,6 +15,7 @@ import base64
 import os
 import re
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -87,10 +88,10 @@ def encode(
         for value in texts:
             size = 0
             for piece in safe_pieces(value.as_py() or ""):
-                rows.append(np.array(encoding.encode_ordinary(piece), dtype=np.int32))
+                rows.append(encoding.encode_to_numpy(piece, disallowed_special=()))
                 size += len(rows[-1])
             ends.append(ends[-1] + size)
-        flat = np.concatenate(rows) if rows else np.zeros(0, np.int32)
+        flat = np.concatenate(rows).view(np.int32) if rows else np.zeros(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
     return docs.withColumn(ids, encoded(F.col(text)))
@@ -112,18 +113,19 @@ def decode(
     @F.arrow_udf(T.BinaryType())
     def decoded_bytes(rows: pa.Array) -> pa.Array:
         encoding = _encoding(ranks.value, pattern)
-        return pa.array([encoding.decode_bytes(row.as_py() or []) for row in rows], pa.binary())
+        out = [encoding.decode_bytes(row_ids(row).tolist()) for row in rows]
+        return pa.array(out, pa.binary())
 
     return df.withColumn(decoded, decoded_bytes(F.col(ids)))
 
 
+def row_ids(row: pa.ListScalar) -> np.ndarray:
+    """The ids of one row as an array; none for null."""
+    return row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.zeros(0, np.int32)
+
+
 @F.arrow_udf(T.StringType())
 def ids_sha256(rows: pa.Array) -> pa.Array:
     """Lowercase hex SHA-256 of ids written as little-endian unsigned 32-bit integers."""
-    import hashlib
-
-    out = []
-    for row in rows:
-        values = row.values.to_numpy(zero_copy_only=False) if row.is_valid else np.zeros(0)
-        out.append(hashlib.sha256(values.astype("<u4").tobytes()).hexdigest())
-    return pa.array(out, pa.string())
+    digests = [sha256(row_ids(row).astype("<u4").tobytes()).hexdigest() for row in rows]
+    return pa.array(digests, pa.string())
