@@ -10,8 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentsense.llm import byte_bpe, near_duplicates, packing, quality_rules
-from commentsense.llm.common import read_documents
+from commentsense.llm import (
+    byte_bpe,
+    language_id,
+    near_duplicates,
+    packing,
+    quality_rules,
+    toxicity,
+)
+from commentsense.llm.common import id_remainder, read_documents
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +58,34 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of the known languages is held out of training."""
+    docs = read_documents(spark, folder)
+    held_out = id_remainder("doc_id", 4) == 2
+    trained = language_id.train(docs.where(~held_out))
+    found = language_id.identify(docs.select("doc_id", "text"), trained)
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+    )
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out of training for evaluation."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    held_out = id_remainder("doc_id", 5) == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    scored = toxicity.score(docs, toxicity.train(docs, labels), out="score")
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def clean_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: word, symbol and repetition counts, and the verdict of line-first cleaning."""
     docs = read_documents(spark, folder).select("doc_id", "text")

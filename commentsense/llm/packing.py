@@ -17,19 +17,21 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from commentsense.llm.words import WordMemory, utf8_values
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 WINDOW = 2048
 END_ID = 1
 MAX_OPEN_WINDOWS = 2048
 # A rest below this length is padded to it instead of being cut further.
 SHORTEST_WINDOW = 64
-MAX_CACHED_WORDS = 800_000
 ID_BYTES = 4
 
 
@@ -50,19 +52,17 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, without special tokens around them."""
-        split = [text.encode().split() for text in texts]
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        known = self._known
-        new = list({word for words in split for word in words if word not in known})
-        coded = self._tokenizer.encode_batch_fast(
-            [word.decode() for word in new], add_special_tokens=False
-        )
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, coded))
+        self._memory = WordMemory(self._encode_words)
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        texts = [word.decode() for word in words]
+        coded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [pack_ids(f"<{len(word.ids)}I", *word.ids) for word in coded]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text, without special tokens around them."""
+        split = [text.split() for text in texts]
+        known = self._memory.learn(split)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
@@ -191,8 +191,8 @@ def pack(
             kind = batch.schema.field(0).type
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                texts = [value or "" for value in rows.column(1).to_pylist()]
-                for own, ids in zip(rows.column(0).to_pylist(), tokenizer.encode(texts)):
+                coded = tokenizer.encode(utf8_values(rows.column(1)))
+                for own, ids in zip(rows.column(0).to_pylist(), coded):
                     packer.add(own, ids + end)
                 yield _pieces(packer, kind, key)
         if kind is not None:
