@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from commentsense.llm import (
     byte_bpe,
+    fingerprints,
     language_id,
     near_duplicates,
     packing,
     quality_rules,
     toxicity,
 )
-from commentsense.llm.common import id_remainder, read_documents
+from commentsense.llm.common import id_remainder, read_documents, stored, with_next
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,6 +87,46 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document and of an edited copy, and how alike they are.
+
+    In the copy, the last half of the characters gives way to the beginning of
+    the next document by id. ``near_next`` is the likeness to that document
+    itself. ``n_near`` counts the documents within the search radius, for every
+    id divisible by 50.
+    """
+    docs = read_documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    pairs = with_next(docs, "doc_id", "text", "next_id", "next_text")
+    half = F.floor(F.length("text") / 2).cast("int")
+    kept = F.expr("substring(text, 1, length(text) - int(floor(length(text) / 2)))")
+    edited = F.concat(kept, F.substring(F.col("next_text"), F.lit(1), half))
+    both = pairs.select("doc_id", "next_id", "text", edited.alias("edited")).select(
+        "doc_id",
+        "next_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        F.posexplode(F.array("text", "edited")).alias("version", "version_text"),
+    )
+    keys = ["doc_id", "next_id", "n_chars", "edited_sha256", "version"]
+    prints = stored(fingerprints.fingerprints(both, keys, "version_text"), "fingerprints")
+    own = prints.where("version = 0").drop("version")
+    copies = prints.where("version = 1").select("doc_id", F.col("print").alias("edited_print"))
+    following = own.select(F.col("doc_id").alias("next_id"), F.col("print").alias("next_print"))
+    near = fingerprints.count_near(own, own.where("doc_id % 50 = 0"))
+    counted = own.where("doc_id % 50 = 0").select("doc_id", "print").join(near, "print").select("doc_id", "n_near")
+    rows = own.join(copies, "doc_id").join(following, "next_id").join(counted, "doc_id", "left")
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprints.as_hex("print").alias("fingerprint"),
+        fingerprints.as_hex("edited_print").alias("edited_fingerprint"),
+        fingerprints.likeness("print", "edited_print").alias("near_edited"),
+        fingerprints.likeness("print", "next_print").alias("near_next"),
+        "n_near",
+    )
+
+
 def clean_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: word, symbol and repetition counts, and the verdict of line-first cleaning."""
     docs = read_documents(spark, folder).select("doc_id", "text")
