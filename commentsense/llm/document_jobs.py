@@ -17,6 +17,7 @@ from commentsense.llm import (
     near_duplicates,
     packing,
     quality_rules,
+    repeated_passages,
     toxicity,
 )
 from commentsense.llm.common import id_remainder, read_documents, stored, with_next
@@ -87,6 +88,19 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and passages removed from each document because they also occur elsewhere."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    cleaned = repeated_passages.remove_repeats(docs, out="result")
+    return cleaned.select(
+        "doc_id",
+        "result.n_bytes",
+        "result.n_removed",
+        "result.n_spans",
+        F.sha2("result.kept", 256).alias("kept_sha256"),
+    )
+
+
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document and of an edited copy, and how alike they are.
 
