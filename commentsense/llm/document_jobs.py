@@ -14,8 +14,10 @@ from commentsense.llm import (
     byte_bpe,
     fingerprints,
     language_id,
+    language_model,
     near_duplicates,
     packing,
+    quality_classifier,
     quality_rules,
     repeated_passages,
     toxicity,
@@ -88,6 +90,31 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by a scorer that learned from heuristic votes, without labels."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    scored = quality_classifier.score(docs, quality_classifier.train(docs), out="score")
+    good = F.col("score") >= 0.5
+    return scored.select("doc_id", "score", good.cast("int").alias("predicted"), good.alias("kept"))
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document; a fifth of them is held out of training."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    held_out = id_remainder("doc_id", 5) == 1
+    model = language_model.train(docs.where(~held_out))
+    scores = language_model.score(docs, model)
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model["total"]).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and passages removed from each document because they also occur elsewhere."""
     docs = read_documents(spark, folder).select("doc_id", "text")
