@@ -1,12 +1,12 @@
 """Equi-joins between comments, threads, labels, predictions and regions.
 
 Nothing is deduplicated before a join: repeated keys multiply rows, as the
-reports expect. The comment table is the big side of every join. The other side (threads,
-labels) is broadcast only when a row count proves it fits the bound;
-otherwise Spark's sort-merge join runs and adaptive execution splits a hot
-key's partition (one megathread can hold a large share of all comments).
-The 51-row state dimension and state-level reports (one row per state) are
-always small enough to broadcast.
+reports expect. The comment table is the big side of every join. Whether the
+other side (threads, labels) is broadcast is left to Spark, which knows its
+measured size in bytes; otherwise the sort-merge join runs and adaptive
+execution splits a hot key's partition (one megathread can hold a large share
+of all comments). The 51-row state dimension and state-level reports (one row
+per state) are always small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -16,36 +16,14 @@ from pyspark.sql import functions as F
 
 from commentsense.functions.keys import strip_id_prefix
 
-# The most rows a join side may have to be broadcast to every executor. A
-# comment-key table of this size is a few hundred megabytes at most.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it has at most ``max_rows`` rows.
-
-    Beyond the bound the side is left to a sort-merge join, whose hot keys
-    adaptive execution splits. The count reads only what the side needs.
-    """
-    if df.isStreaming:
-        return df
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def join_labels(
     comments: DataFrame,
     labels: DataFrame,
     id_col: str = "id",
     label_id_col: str = "input_id",
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Comments with their crowd answers; every (comment row, answer) pair is kept.
-
-    The answers are far fewer than the comments, so when their count is
-    within the bound they are broadcast and the comment table (bodies and
-    all) is never shuffled.
-    """
-    right = bounded_broadcast(labels.withColumnRenamed(label_id_col, "_label_id"), broadcast_max_rows)
+    """Comments with their crowd answers; every (comment row, answer) pair is kept."""
+    right = labels.withColumnRenamed(label_id_col, "_label_id")
     joined = comments.join(right, comments[id_col] == right["_label_id"], "inner")
     return joined.drop("_label_id")
 
@@ -56,24 +34,17 @@ def join_submissions(
     link_col: str = "link_id",
     thread_cols: tuple[str, ...] = ("title", "score"),
     thread_aliases: tuple[str, ...] = ("title", "story_score"),
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Attach thread columns through ``link_id`` minus its first three characters.
 
     Orphans and malformed keys drop (inner join); repeated thread rows
-    multiply. The comment side's ``link_id`` is consumed. Threads are a small
-    fraction of comments: within the row bound they are broadcast, so a
-    megathread holding a large share of the comments causes no skewed task;
-    beyond it the sort-merge join's hot partition is split by adaptive
-    execution.
+    multiply. The comment side's ``link_id`` is consumed. Pass only the comment
+    columns that are needed afterwards: wide ones may go through a shuffle.
     """
     left = comments.withColumn("_thread_id", strip_id_prefix(link_col)).drop(link_col)
-    right = bounded_broadcast(
-        threads.select(
-            F.col("id").alias("_tid"),
-            *[F.col(c).alias(a) for c, a in zip(thread_cols, thread_aliases)],
-        ),
-        broadcast_max_rows,
+    right = threads.select(
+        F.col("id").alias("_tid"),
+        *[F.col(c).alias(a) for c, a in zip(thread_cols, thread_aliases)],
     )
     joined = left.join(right, left["_thread_id"] == right["_tid"], "inner")
     return joined.drop("_thread_id", "_tid")

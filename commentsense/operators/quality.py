@@ -21,12 +21,12 @@ def latest_versions(
     Rows equal in id and fetch time are copies, so the choice among them
     does not matter. Rows with a NULL id are dropped.
     """
-    others = [c for c in comments.columns if c != id_col]
-    latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version_col))
-    grouped = comments.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
-        latest.alias("_latest"), F.count(F.lit(1)).alias("versions")
+    latest = comments.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
+        F.max(version_col).alias(version_col), F.count(F.lit(1)).alias("versions")
     )
-    return grouped.select(id_col, *[F.col(f"_latest.{c}").alias(c) for c in others], "versions")
+    # Only ids and fetch times are aggregated; full rows meet once, in the join.
+    newest = comments.join(latest, [id_col, version_col]).dropDuplicates([id_col, version_col])
+    return newest.select(*comments.columns, "versions")
 
 
 def label_agreement(labels: DataFrame, id_col: str = "input_id", label_col: str = "label_code") -> DataFrame:
@@ -46,17 +46,20 @@ def label_agreement(labels: DataFrame, id_col: str = "input_id", label_col: str
 
 
 def worker_agreement(labels: DataFrame, label_col: str = "label_code") -> DataFrame:
-    """Per crowd worker: answers, answers on comments with other answers, and how many of
-    those agree with every other answer on the comment.
+    """Per crowd worker: answers, answers on comments that another worker also answered, and
+    how many of those agree with every other answer on the comment.
 
     An answer agrees with all the others exactly when the comment's answers are
     unanimous, so one per-comment aggregate (partial, map-side) is joined back
     to the answers by comment id; no answer is compared pairwise.
     """
-    answers = labels.select("worker_id", F.col("input_id").alias("id"), *label_targets(label_col))
-    per_comment = label_agreement(labels, label_col=label_col).select("id", "answers", "agree")
+    answers = labels.select("worker_id", F.col("input_id").alias("id"))
+    workers = labels.groupBy(F.col("input_id").alias("id")).agg(
+        (F.min("worker_id") != F.max("worker_id")).alias("shared")
+    )
+    per_comment = label_agreement(labels, label_col=label_col).select("id", "agree").join(workers, "id")
     joined = answers.join(per_comment, "id", "inner")
-    shared = F.col("answers") > 1
+    shared = F.col("shared")
     return joined.groupBy("worker_id").agg(
         F.count(F.lit(1)).alias("answers"),
         F.sum(shared.cast("long")).alias("shared_answers"),

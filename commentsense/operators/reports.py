@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from commentsense.functions.keys import epoch_to_date
 from commentsense.operators.states import is_valid_state
+from commentsense.session import stored
 
 
 def rate(flag: str) -> Column:
@@ -44,9 +45,9 @@ def sentiment_by_title(scored: DataFrame) -> DataFrame:
     return sentiment_by(scored, "title")
 
 
-def sentiment_by_day(scored: DataFrame, time_col: str = "time") -> DataFrame:
-    """Per UTC calendar day of the comment's creation time."""
-    return sentiment_by(scored, epoch_to_date(time_col), alias="date")
+def sentiment_by_day(scored: DataFrame, time_col: str = "time", zone: str = "UTC") -> DataFrame:
+    """Per calendar day, in the given time zone, of the comment's creation time."""
+    return sentiment_by(scored, epoch_to_date(time_col, zone), alias="date")
 
 
 def sentiment_by_state(scored: DataFrame, state_col: str = "state", with_count: bool = False) -> DataFrame:
@@ -87,7 +88,9 @@ REPORTS: tuple[tuple[str, str], ...] = (
 )
 
 
-def six_reports(scored: DataFrame, time_col: str = "time", state_col: str = "state") -> DataFrame:
+def six_reports(
+    scored: DataFrame, time_col: str = "time", state_col: str = "state", zone: str = "UTC"
+) -> DataFrame:
     """All six reports in long form from one pass over the scored rows.
 
     One grouping-sets aggregate replaces six scans: each row is expanded once
@@ -97,7 +100,7 @@ def six_reports(scored: DataFrame, time_col: str = "time", state_col: str = "sta
     """
     keyed = scored.select(
         F.col("title"),
-        epoch_to_date(time_col).alias("date"),
+        epoch_to_date(time_col, zone).alias("date"),
         F.when(is_valid_state(F.col(state_col)), F.col(state_col)).alias("state"),
         F.col("comment_score"),
         F.col("story_score").alias("submission_score"),
@@ -136,6 +139,7 @@ def daily_series(daily: DataFrame, date_col: str = "date") -> DataFrame:
     Days without a report row get NULL rates; a gap never shifts later days.
     The axis has one row per day in the report's range, so it stays small.
     """
+    daily = stored(daily, "daily")  # read twice: for its range and its rates
     bounds = date_range(daily, date_col)
     axis = bounds.select(
         F.explode(F.sequence(F.col("start"), F.col("end"), F.expr("INTERVAL 1 DAY"))).alias(date_col)

@@ -13,11 +13,12 @@ are.
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from commentsense.session import stored
+
 # Number of score ranges the running sums are split into.
 RANGES = 256
 
@@ -74,7 +75,7 @@ def roc_points(pairs: DataFrame, score: str = "score", label: str = "label") ->
     above the score; a rate whose class is absent is NULL. Keeping the counts
     next to the rates lets the area be summed point by point, in any order.
     """
-    cum, p, n = cumulative_counts(score_counts(pairs, score, label))
+    cum, p, n = cumulative_counts(stored(score_counts(pairs, score, label), "score-counts"))
     tpr = (F.col("cum_pos") / F.lit(float(p))) if p else F.lit(None).cast("double")
     fpr = (F.col("cum_neg") / F.lit(float(n))) if n else F.lit(None).cast("double")
     return cum.select("score", "pos", "neg", "cum_pos", "cum_neg", fpr.alias("fpr"), tpr.alias("tpr")), p, n
@@ -128,16 +129,16 @@ def roc_auc(pairs: DataFrame, score: str = "score", label: str = "label") -> Dat
 def roc_auc_binned(
     pairs: DataFrame, score: str = "score", label: str = "label", bins: int = 1000
 ) -> DataFrame:
-    """One row: auc from a curve of at most ``bins`` points, as Spark's evaluator computes it."""
-    spark = pairs.sparkSession
-    counts = pairs.agg(
-        F.sum((F.col(label) == 1).cast("long")).alias("p"),
-        F.sum((F.col(label) != 1).cast("long")).alias("n"),
-    ).collect()[0]
-    if not counts["p"] or not counts["n"]:
-        return spark.createDataFrame([(None,)], "auc double")
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=bins
+    """One row: auc from a curve of at most ``bins`` points, its start included.
+
+    Neighbouring scores are merged into groups of about equal numbers of pairs,
+    and each group counts as one score.
+    """
+    points, p, n = roc_points(pairs, score, label)
+    if not p or not n:
+        return pairs.sparkSession.createDataFrame([(None,)], "auc double")
+    group = F.floor((F.col("cum_pos") + F.col("cum_neg") - 1) * F.lit(bins - 1) / F.lit(p + n))
+    merged = points.groupBy(group.alias("_group")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.max("cum_pos").alias("cum_pos")
     )
-    prepared = pairs.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label))
-    return spark.createDataFrame([(float(evaluator.evaluate(prepared)),)], "auc double")
+    return auc_from_points(merged, p, n).select("auc")

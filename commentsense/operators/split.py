@@ -46,46 +46,32 @@ def train_test_split(
     return train, test
 
 
-def class_counts(df: DataFrame, label_col: str) -> dict:
-    """Rows per label value (a tiny aggregate: one row per class)."""
-    rows = df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n")).collect()
-    return {r[label_col]: r["n"] for r in rows}
-
-
-# A class with at most this many rows gets exact round-robin folds; larger
-# classes hash into folds, which fills every fold with near certainty.
-SMALL_CLASS_ROWS = 5000
+# Hash ranges per class: ranks are counted within a range and offset by the
+# rows of the ranges before it, so no task orders a whole class.
+RANK_RANGES = 256
 
 
 def assign_folds(
-    df: DataFrame,
-    label_col: str,
-    order_cols: list[str],
-    folds: int = 5,
-    seed: int = 42,
-    small_class_rows: int = SMALL_CLASS_ROWS,
-    counts: dict | None = None,
+    df: DataFrame, label_col: str, id_col: str = "id", folds: int = 5, seed: int = 42
 ) -> DataFrame:
-    """Add an integer ``fold`` in [0, folds), stratified by label.
+    """Add an integer ``fold`` in [0, folds), stratified by label and equal for all rows of an id.
 
-    Rows of a small class are ranked by a seeded hash of ``order_cols`` and
-    dealt round-robin, so every fold gets a share of each class that has at
-    least ``folds`` rows. The window only ever holds one small class, so its
-    size is bounded. Rows of larger classes take a hashed fold directly.
-    Identical rows may trade places, which leaves every fold's content the
-    same, so the folds are reproducible.
+    Each id belongs to one class, its highest label. The ids of a class are
+    ranked by a seeded hash and dealt round-robin, so fold sizes per class
+    differ by at most one. Neither row order nor partitioning matters.
     """
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in order_cols])
-    if counts is None:
-        counts = class_counts(df, label_col)
-    small = [lab for lab, n in counts.items() if n <= small_class_rows and lab is not None]
-    hashed = df.where(~F.col(label_col).isin(*small) | F.col(label_col).isNull()) if small else df
-    hashed = hashed.withColumn("fold", F.pmod(key, F.lit(folds)).cast("int"))
-    if not small:
-        return hashed
-    w = Window.partitionBy(label_col).orderBy(key, *[F.col(c) for c in order_cols])
-    dealt = (
-        df.where(F.col(label_col).isin(*small))
-        .withColumn("fold", ((F.row_number().over(w) - 1) % folds).cast("int"))
+    ids = df.groupBy(id_col).agg(F.max(label_col).alias("_class"))
+    ids = ids.withColumn("_hash", F.xxhash64(F.lit(seed), id_col))
+    ids = ids.withColumn("_range", F.floor(F.col("_hash") / F.lit(2.0**64 / RANK_RANGES)).cast("int"))
+    sizes = ids.groupBy("_class", "_range").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("_class").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # RANK_RANGES rows per class.
+    offsets = sizes.select(
+        F.col("_class").alias("_c"), F.col("_range").alias("_r"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    placed = ids.join(
+        F.broadcast(offsets), ids["_class"].eqNullSafe(offsets["_c"]) & (ids["_range"] == offsets["_r"])
     )
-    return hashed.unionByName(dealt)
+    within = F.row_number().over(Window.partitionBy("_class", "_range").orderBy("_hash", id_col))
+    dealt = placed.select(id_col, ((F.col("_offset") + within - 1) % folds).cast("int").alias("fold"))
+    return df.join(dealt, id_col)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentsense.functions.keys import epoch_to_date, strip_id_prefix
-from commentsense.operators.joins import bounded_broadcast, join_submissions
+from commentsense.operators.joins import join_submissions
 from commentsense.operators.reports import REPORTS, rate, sentiment_by_state, six_reports
 from commentsense.operators.roc import auc_from_points, curve_from_points, roc_auc, roc_points
 from commentsense.operators.split import half_of
@@ -198,7 +198,7 @@ def latest_version_scores(comments: DataFrame, threads: DataFrame, model: Pipeli
     narrow = scored.select("id", "retrieved_on", "link_id", "time", "state", "pos", "neg")
     unique = narrow.dropDuplicates(["id", "retrieved_on"])
     current = unique.join(latest, ["id", "retrieved_on"], "inner")
-    thread_ids = bounded_broadcast(threads.select(F.col("id").alias("thread_id")).distinct())
+    thread_ids = threads.select(F.col("id").alias("thread_id"))
     keyed = current.withColumn("thread_id", strip_id_prefix("link_id"))
     with_thread = keyed.join(thread_ids, "thread_id", "left_semi")
     return with_thread.select("id", "thread_id", "time", "state", "pos", "neg", "versions")
@@ -231,12 +231,11 @@ def title_sentiment_latest(comments: DataFrame, threads: DataFrame, model: Pipel
     """Per thread title: title, comments, versions, Positive, Negative over the
     latest stored version of each comment (``latest_version_scores``).
 
-    Threads that share a title merge, as in the title report; a thread id
-    stored under several rows counts each of its comments once per row, as
-    the thread join of the scoring stage does.
+    Threads that share a title merge, as in the title report. A re-fetched
+    thread counts each comment once; only a changed title lists it under both.
     """
     rows = latest_version_scores(comments, threads, model)
-    titles = bounded_broadcast(threads.select(F.col("id").alias("thread_id"), "title"))
+    titles = threads.select(F.col("id").alias("thread_id"), "title").distinct()
     return _latest_rates(rows.join(titles, "thread_id", "inner"), F.col("title"))
 
 
@@ -248,23 +247,14 @@ def score_whole_corpus(
     return _write_read(score_comments(comments, threads, model), out_path)
 
 
-# A report with more rows than this is written as several part files: one
-# file would pass every row through a single task.
-SINGLE_FILE_MAX_ROWS = 5_000_000
-
-
-def write_reports(
-    report: DataFrame, folder: str, single_file_max_rows: int = SINGLE_FILE_MAX_ROWS
-) -> None:
+def write_reports(report: DataFrame, folder: str, in_parts: tuple[str, ...] = ()) -> None:
     """Write the six reports as headered CSV folders.
 
     Folders: total, day, state, comment_score, story_score, gilded; the day
-    report is sorted by date. Each folder holds one file while the report has
-    at most ``single_file_max_rows`` rows (always true for the day, state and
-    gilded reports), else one file per partition. Each write fails if its
-    folder exists.
+    report is sorted by date. Each folder holds one file, except that the
+    reports named in ``in_parts`` are written by many tasks, one file each.
+    Each write fails if its folder exists.
     """
-    sizes = {r["report"]: r["n"] for r in report.groupBy("report").agg(F.count(F.lit(1)).alias("n")).collect()}
     for name, dirname in REPORTS:
         part = report.where(F.col("report") == name).select(
             F.col("key").alias(name), "Positive", "Negative"
@@ -273,12 +263,18 @@ def write_reports(
             part,
             f"{folder}/{dirname}",
             sort_by=[name] if name == "date" else None,
-            single_file=sizes.get(name, 0) <= single_file_max_rows,
+            single_file=name not in in_parts,
         )
 
 
 def evaluate(spark: SparkSession, training: Training, positive_class: int = 1) -> DataFrame:
-    """Held-out evaluation per target: test_rows, test_positives and exact AUC."""
+    """Held-out evaluation per target: test_rows, test_positives and exact AUC.
+
+    For class 1 the ROC points saved by the training are read, so nothing is
+    scored again.
+    """
+    if positive_class == 1:
+        return _evaluate_saved(spark, training)
     model = training.model()
     vocab = model.stages[0]
     rows = []
@@ -293,6 +289,17 @@ def evaluate(spark: SparkSession, training: Training, positive_class: int = 1) -
     )
 
 
+def _evaluate_saved(spark: SparkSession, training: Training) -> DataFrame:
+    rows = []
+    for target in M.TARGETS:
+        points = spark.read.parquet(f"{training.folder}/roc_{target}")
+        p, n = (x or 0 for x in points.agg(F.sum("pos"), F.sum("neg")).first())
+        rows.append((target, p + n, p, auc_from_points(points, p, n).first()["auc"]))
+    return spark.createDataFrame(
+        rows, "target string, test_rows bigint, test_positives bigint, auc double"
+    )
+
+
 def holdout_scores(spark: SparkSession, training: Training, positive_class: int = 1) -> DataFrame:
     """(target, assignment_id, id, score, label) for every held-out row, distributed."""
     model = training.model()
@@ -325,7 +332,8 @@ def sentiment_report_job(
     training = train_sentiment_models(spark, comments, labels, f"{folder}/train", seed=seed)
     scored = score_whole_corpus(spark, comments, threads, training.model_path, f"{folder}/scored")
     report = _write_read(six_reports(scored), f"{folder}/report")
-    write_reports(report, f"{folder}/reports")
+    # There is no bound on the number of titles.
+    write_reports(report, f"{folder}/reports", in_parts=("title",))
     evaluate(spark, training).write.mode("errorifexists").parquet(f"{folder}/evaluation")
     return report
 

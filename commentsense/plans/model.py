@@ -13,6 +13,7 @@ vectors have one entry per vocabulary term.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 from commentsense.operators.ranking import first_k_by_hash
 from commentsense.operators.roc import roc_auc
-from commentsense.operators.split import assign_folds, class_counts
+from commentsense.operators.split import assign_folds
+from commentsense.session import stored
 
 MIN_DF = 5
 VOCAB_SIZE = 1 << 18
@@ -36,9 +38,6 @@ FOLDS = 5
 POS_THRESHOLD = 0.2
 NEG_THRESHOLD = 0.25
 
-# Training rows per partition when a small training set is packed for fitting.
-ROWS_PER_PARTITION = 200_000
-
 TARGETS = ("positive", "negative")
 THRESHOLDS = {"positive": POS_THRESHOLD, "negative": NEG_THRESHOLD}
 _SHORT = {"positive": "pos", "negative": "neg"}
@@ -61,7 +60,7 @@ def fit_vocabulary(
     so the vocabulary is reproducible and no task ever merges every
     partition's candidates.
     """
-    counts = term_document_counts(training, terms).where(F.col("rows") >= min_df)
+    counts = stored(term_document_counts(training, terms).where(F.col("rows") >= min_df), "term-counts")
     histogram = sorted(
         ((r["rows"], r["n"]) for r in counts.groupBy("rows").agg(F.count(F.lit(1)).alias("n")).collect()),
         reverse=True,
@@ -90,13 +89,15 @@ def vocabulary_model(
     )
 
 
-def classifier(label_col: str) -> LogisticRegression:
-    """L2 logistic regression with the fixed settings: regParam 1.0, maxIter 10."""
+def classifier(
+    label_col: str, reg_param: float = REG_PARAM, max_iter: int = MAX_ITER
+) -> LogisticRegression:
+    """L2 logistic regression on standardized term presence."""
     return LogisticRegression(
         featuresCol="features",
         labelCol=label_col,
-        maxIter=MAX_ITER,
-        regParam=REG_PARAM,
+        maxIter=max_iter,
+        regParam=reg_param,
         elasticNetParam=0.0,
         standardization=True,
         fitIntercept=True,
@@ -114,6 +115,8 @@ class CrossValidated:
     model: LogisticRegressionModel
     mean_auc: float | None
     fold_aucs: list[float | None]
+    reg_param: float = REG_PARAM
+    max_iter: int = MAX_ITER
 
 
 def _exact_auc(scored: DataFrame, label_col: str) -> float | None:
@@ -129,39 +132,38 @@ def cross_validate(
     label_col: str,
     folds: int = FOLDS,
     seed: int = 42,
-    order_cols: tuple[str, ...] = ("id", "assignment_id"),
     parallelism: int = FOLDS + 1,
+    grid: Sequence[tuple[float, int]] = ((REG_PARAM, MAX_ITER),),
 ) -> CrossValidated:
-    """Five-fold cross-validation by exact AUC over a one-point grid, then a refit.
+    """Cross-validation by exact AUC over a grid of (regParam, maxIter), then a refit.
 
-    Folds are stratified by label (see ``assign_folds``). Each fold is scored
-    by a model fitted on the other folds; fold AUCs are exact (ties count one
-    half). The chosen setting (the grid has one point, regParam 1.0) is
-    refitted on the whole training half. The fold fits and the refit are
-    independent, so they run as concurrent Spark jobs.
+    Folds are stratified by label and keep all rows of a comment together (see
+    ``assign_folds``). Each fold is scored by a model fitted on the other folds;
+    fold AUCs are exact (ties count one half). The setting with the best mean
+    AUC, the first of equal ones, is refitted on the whole training half.
+    Fits are independent and run as concurrent Spark jobs.
     """
     data = train.withColumn(label_col, F.col(label_col).cast("double"))
-    counts = class_counts(data, label_col)
-    data = assign_folds(data, label_col, list(order_cols), folds=folds, seed=seed, counts=counts)
-    # Iterative fits pay one Spark job per iteration; a small training half
-    # is packed into few partitions so each job has few tasks.
-    parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism,
-                       -(-sum(counts.values()) // ROWS_PER_PARTITION)))
-    data = data.coalesce(parts).persist()
+    data = assign_folds(data, label_col, folds=folds, seed=seed).persist()
     try:
         # Each concurrent fit gets its own estimator, so no parameter object
         # is shared between threads.
-        def fold_auc(i: int) -> float | None:
-            fitted = classifier(label_col).fit(data.where(F.col("fold") != i))
-            return _exact_auc(fitted.transform(data.where(F.col("fold") == i)), label_col)
+        def fold_auc(setting: tuple[float, int], fold: int) -> float | None:
+            fitted = classifier(label_col, *setting).fit(data.where(F.col("fold") != fold))
+            return _exact_auc(fitted.transform(data.where(F.col("fold") == fold)), label_col)
+
+        def mean(aucs: list[float | None]) -> float | None:
+            known = [a for a in aucs if a is not None]
+            return sum(known) / len(known) if known else None
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            refit = pool.submit(classifier(label_col).fit, data)
-            aucs = list(pool.map(fold_auc, range(folds)))
-            model = refit.result()
-        known = [a for a in aucs if a is not None]
-        mean_auc = sum(known) / len(known) if known else None
-        return CrossValidated(model, mean_auc, aucs)
+            # With one setting the refit need not wait for the folds.
+            early = pool.submit(classifier(label_col, *grid[0]).fit, data) if len(grid) == 1 else None
+            tries = [[pool.submit(fold_auc, setting, i) for i in range(folds)] for setting in grid]
+            aucs = [[auc.result() for auc in tried] for tried in tries]
+            best = max(range(len(grid)), key=lambda i: (-1.0 if mean(aucs[i]) is None else mean(aucs[i]), -i))
+            model = early.result() if early else classifier(label_col, *grid[best]).fit(data)
+        return CrossValidated(model, mean(aucs[best]), aucs[best], *grid[best])
     finally:
         data.unpersist()
 

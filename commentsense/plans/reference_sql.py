@@ -312,7 +312,7 @@ FROM forum_comments WHERE body IS NOT NULL GROUP BY 1"""
 
 WORKER_AGREEMENT_SQL = f"""
 WITH t AS (SELECT worker_id, input_id AS id, {_POSITIVE} * 2 + {_NEGATIVE} AS pair FROM comment_labels),
-c AS (SELECT id, count(*) AS n, min(pair) = max(pair) AS agree FROM t GROUP BY id)
+c AS (SELECT id, count(DISTINCT worker_id) AS n, min(pair) = max(pair) AS agree FROM t GROUP BY id)
 SELECT worker_id, count(*) AS answers, CAST(sum(CASE WHEN n > 1 THEN 1 ELSE 0 END) AS BIGINT) AS shared_answers,
   CAST(sum(CASE WHEN n > 1 AND agree THEN 1 ELSE 0 END) AS BIGINT) AS unanimous_answers,
   CASE WHEN sum(CASE WHEN n > 1 THEN 1 ELSE 0 END) > 0

@@ -9,6 +9,7 @@ the session's checkpoint folder (see ``commentsense.session``).
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from commentsense.functions import text as T
 from commentsense.functions.keys import epoch_to_date, strip_id_prefix
 from commentsense.functions.sql_functions import register_sql_functions
 from commentsense.operators import filters
-from commentsense.operators.joins import bounded_broadcast, join_labels, join_submissions
+from commentsense.operators.joins import join_labels, join_submissions
 from commentsense.operators.quality import label_agreement as agreement_of
 from commentsense.operators.quality import latest_versions, worker_agreement
 from commentsense.operators.reports import sentiment_by
@@ -29,11 +30,10 @@ from commentsense.plans.corpus import (
     sanitize_corpus as build_sanitized,
     sanitize_strings,
     scoring_rows,
-    spread,
     training_rows,
     with_text_forms,
 )
-from commentsense.session import fresh_dir
+from commentsense.session import fresh_dir, stored
 from commentsense.sources import tables
 from commentsense.sources.json_lines import parse_comment_lines, quarantine_lines
 from commentsense.streaming.score_comments import read_comment_stream
@@ -62,19 +62,20 @@ def scan_json_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize_comment_dump(spark: SparkSession, folder: str) -> DataFrame:
-    """The four text forms of every good dump line whose body is a JSON string."""
+    """The four text forms of every good dump line whose body is a JSON string, as written to Parquet."""
     lines = tables.read_dump_lines(spark, folder)
     quarantine_lines(lines).write.mode("errorifexists").parquet(fresh_dir(spark, "quarantine"))
     records = parse_comment_lines(lines, keep=["dump_line_id"]).where(F.col("body").isNotNull())
     forms = sanitize_strings(records.select("dump_line_id", "id", "body")).drop("body")
-    return forms.select("dump_line_id", "id", "parsed_text", "unigrams", "bigrams", "trigrams")
+    columns = ("dump_line_id", "id", "parsed_text", "unigrams", "bigrams", "trigrams")
+    return stored(forms.select(*columns), "text-forms")
 
 
 # ---------------------------------------------------------------- text
 
 
 def _text_form(spark: SparkSession, folder: str, form: str) -> DataFrame:
-    comments = spread(tables.read_comments(spark, folder, ["id", "body"]))
+    comments = tables.read_comments(spark, folder, ["id", "body"])
     return with_text_forms(comments, forms=(form,)).select("id", form)
 
 
@@ -356,14 +357,17 @@ def score_corpus(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
         train = jobs.split_halves(vectorized, target, seed).where(F.col("half") == "train")
         fitted[target] = M.train_classifier(train, target)
     model = M.sentiment_pipeline(vocab, fitted["positive"], fitted["negative"])
-    rows = _scored_rows_for_probabilities(spark, folder)
-    return M.probabilities(rows, model).select("id", "p_pos", "p_neg")
+    return _joined_probabilities(spark, folder, model)
+
 
+def _joined_probabilities(spark: SparkSession, folder: str, model: PipelineModel) -> DataFrame:
+    """Probabilities of eligible comments, one row per matching thread row.
 
-def _scored_rows_for_probabilities(spark: SparkSession, folder: str) -> DataFrame:
-    """Eligible comments with terms, joined to threads (repeats multiply)."""
-    rows = scoring_rows(tables.read_comments(spark, folder))
-    return join_submissions(rows, tables.read_threads(spark, folder))
+    Scoring comes first, so only ids and numbers go through the thread join.
+    """
+    scored = M.probabilities(scoring_rows(tables.read_comments(spark, folder)), model)
+    narrow = scored.select("id", "link_id", "p_pos", "p_neg")
+    return join_submissions(narrow, tables.read_threads(spark, folder)).select("id", "p_pos", "p_neg")
 
 
 def _trained(spark: SparkSession, folder: str, seed: int = 42) -> jobs.Training:
@@ -390,8 +394,7 @@ def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
     """Probabilities of every scored row under the saved-and-reloaded classifiers."""
     trained = _trained(spark, folder)
     reloaded = M.load_model(trained.model_path)
-    rows = _scored_rows_for_probabilities(spark, folder)
-    return M.probabilities(rows, reloaded).select("id", "p_pos", "p_neg")
+    return _joined_probabilities(spark, folder, reloaded)
 
 
 def score_whole_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,9 +462,8 @@ def sentiment_by_thread(spark: SparkSession, folder: str) -> DataFrame:
     model = jobs.fit_once(spark, comments, tables.read_labels(spark, folder), fresh_dir(spark, "fit"))
     rows = M.apply_thresholds(M.probabilities(scoring_rows(comments), model))
     keyed = rows.withColumn("thread_id", strip_id_prefix("link_id"))
-    joined = keyed.join(
-        bounded_broadcast(threads.select(F.col("id").alias("thread_id"), "title")), "thread_id", "inner"
-    )
+    # A semi-join: a thread stored twice still counts its comments once.
+    joined = keyed.join(threads.select(F.col("id").alias("thread_id")), "thread_id", "left_semi")
     return sentiment_by(joined, "thread_id", with_count=True)
 
 

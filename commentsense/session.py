@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,6 +42,17 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table under the checkpoint root and read it back.
+
+    For results that several later steps read: they are computed once, and a
+    lost executor never recomputes what came before.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on whatever file system holds it."""
     jvm = spark.sparkContext._jvm
@@ -60,6 +71,21 @@ def hadoop_list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
+def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of every file at or below a path, sorted.
+
+    A checkpoint named after these is not reused once its input has changed.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    files = []
+    while found.hasNext():
+        status = found.next()
+        files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(files)
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts.
 

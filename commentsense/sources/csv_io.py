@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 # Quoting used for every report file, on write and on read. Spark trims
 # leading and trailing spaces on write unless told not to, which would change
-# titles and labels, so both flags are off.
+# titles and labels, so both flags are off. A mark of its own for NULL keeps
+# it apart from empty text.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -22,14 +23,15 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\\N",
 }
 
 
 def read_label_csv(
     spark: SparkSession,
     path: str,
-    id_column: str = "Input.id",
-    label_column: str = "labeldjt",
+    id_column: str,
+    label_column: str,
 ) -> DataFrame:
     """Read a labeling-task export with every column as text.
 

@@ -29,6 +29,7 @@ DUMP_RECORD_SCHEMA = T.StructType(
     ]
 )
 
+_END_OF_LINE = "end-of-line"
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -45,9 +46,12 @@ def _field(v: Column, name: str, dtype: T.DataType) -> Column:
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_json`` (the parsed variant) and ``_kind`` ('blank', 'bad' or 'good')."""
     line = F.col(line_col)
-    parsed = F.try_parse_json(line)
-    shaped = F.ltrim(line).startswith("{") & F.rtrim(line).endswith("}")
-    is_object = parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT") & shaped
+    # The parser stops after the first value. As the first item of an array with a
+    # known second one, a line passes only if nothing else stands on it.
+    framed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_OF_LINE}"]')))
+    parsed = F.variant_get(framed, "$[0]", "variant")
+    alone = F.try_variant_get(framed, "$[1]", "string") == _END_OF_LINE
+    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT") & alone, F.lit(False))
     kind = (
         F.when(line.isNull() | line.rlike(r"^\s*$"), F.lit("blank"))
         .when(is_object, F.lit("good"))

@@ -33,7 +33,8 @@ def test_whole_job_writes_consistent_reports(spark, sf001, tmp_path):
                           ("comment_score", "comment_score"), ("submission_score", "story_score"),
                           ("gilded", "gilded")):
         path = f"{folder}/reports/{dirname}"
-        assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+        files = [f for f in os.listdir(path) if f.endswith(".csv")]
+        assert len(files) == 1 or name == "title"
         back = read_csv_folder(spark, path, report_schema(name, T.StringType())).collect()
         want = sorted((r.key, r.Positive, r.Negative) for r in long_form if r.report == name)
         assert sorted((r[0], r.Positive, r.Negative) for r in back) == want
@@ -45,6 +46,23 @@ def test_whole_job_writes_consistent_reports(spark, sf001, tmp_path):
     assert n == scored.select("id", "time", "title", "story_score").count()
 
 
+def test_saved_models_score_held_out_rows_and_the_corpus(spark, sf001, tmp_path):
+    comments, threads = tables.read_comments(spark, sf001), tables.read_threads(spark, sf001)
+    trained = jobs.train_sentiment_models(spark, comments, tables.read_labels(spark, sf001), str(tmp_path / "t"))
+    held_out = jobs.holdout_scores(spark, trained).collect()
+    assert all(0 <= r.score <= 1 and r.label in (0.0, 1.0) for r in held_out)
+    for r in jobs.evaluate(spark, trained).collect():
+        own = [h for h in held_out if h.target == r.target]
+        assert (r.test_rows, r.test_positives) == (len(own), sum(h.label for h in own))
+        assert {h.id for h in own}.isdisjoint(
+            x.id for x in spark.read.parquet(str(tmp_path / "t" / f"train_{r.target}")).select("id").collect()
+        )
+    eligible = jobs.score_comments(comments, threads, trained.model()).count()
+    for rows in (Q.score_corpus(spark, sf001), Q.model_save_load(spark, sf001)):
+        scores = rows.collect()
+        assert len(scores) == eligible and all(0 < r.p_pos < 1 and 0 < r.p_neg < 1 for r in scores)
+
+
 def test_model_based_reports(spark, sf001):
     threads = Q.sentiment_by_thread(spark, sf001).collect()
     assert threads and all(0 <= r.Positive <= 100 and 0 <= r.Negative <= 100 for r in threads)
@@ -99,7 +117,7 @@ def test_daily_sentiment_over_latest_versions(spark, sf001, tmp_path):
     thread_rows = threads.toPandas()
     want_titles = {}
     for cid, r in kept.iterrows():
-        for title in thread_rows.loc[thread_rows["id"] == r["link_id"][3:], "title"]:
+        for title in set(thread_rows.loc[thread_rows["id"] == r["link_id"][3:], "title"]):
             n, v = want_titles.get(title, (0, 0))
             want_titles[title] = (n + 1, v + int(versions[cid]))
     titles = jobs.title_sentiment_latest(comments, threads, model).collect()

@@ -80,15 +80,40 @@ def test_saved_model_gives_identical_probabilities(spark, tmp_path):
 def test_folds_are_stratified_disjoint_and_complete(spark):
     rows = [(f"id{i}", f"a{i}", 1.0 if i < 12 else 0.0) for i in range(200)]
     df = spark.createDataFrame(rows, "id string, assignment_id string, label double")
-    folded = assign_folds(df, "label", ["id", "assignment_id"], folds=5, seed=3).collect()
+    folded = assign_folds(df, "label", folds=5, seed=3).collect()
     assert len(folded) == 200 and len({(r.id, r.assignment_id) for r in folded}) == 200
     for k in range(5):
         labels = [r.label for r in folded if r.fold == k]
         assert 1.0 in labels and 0.0 in labels
-    again = assign_folds(df.repartition(3), "label", ["id", "assignment_id"], folds=5, seed=3).collect()
+    again = assign_folds(df.repartition(3), "label", folds=5, seed=3).collect()
     assert sorted((r.id, r.fold) for r in folded) == sorted((r.id, r.fold) for r in again)
 
 
+def test_folds_keep_copies_together_and_ignore_row_order(spark):
+    # Made-up re-fetches: the same comment and answer with another text.
+    rows = [(f"id{i % 400}", f"text {i}", float(i % 7 == 0)) for i in range(1200)]
+    df = spark.createDataFrame(rows, "id string, body string, label double")
+    folded = assign_folds(df, "label").collect()
+    assert len(folded) == 1200
+    fold_of = {r.id: r.fold for r in folded}
+    assert all(fold_of[r.id] == r.fold for r in folded)
+    positive = {r.id for r in folded if r.label}
+    for ids in (positive, set(fold_of) - positive):
+        sizes = [sum(fold_of[i] == k for i in ids) for k in range(5)]
+        assert max(sizes) - min(sizes) <= 1
+    again = assign_folds(df.orderBy(F.rand(3)).repartition(7), "label").collect()
+    assert {r.body: r.fold for r in again} == {r.body: r.fold for r in folded}
+
+
+def test_grid_picks_and_refits_the_better_setting(spark):
+    df = _separable(spark)
+    vec = M.vocabulary_model(M.fit_vocabulary(df, min_df=1)).transform(df)
+    # Such a strong penalty leaves equal scores and an area of one half.
+    cv = M.cross_validate(vec, "positive", grid=((1e12, 10), (0.1, 10)))
+    assert cv.reg_param == 0.1 and cv.mean_auc == pytest.approx(1.0)
+    assert any(abs(c) > 1e-6 for c in cv.model.coefficients.toArray())
+
+
 def test_halves_keep_copies_together(spark):
     rows = [(f"id{i % 300}",) for i in range(1200)]
     df = spark.createDataFrame(rows, "id string").withColumn("half", half_of(F.col("id"), "positive", 42))

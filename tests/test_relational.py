@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from commentsense.functions.keys import epoch_to_date, parse_report_date, strip_id_prefix
-from commentsense.operators import filters, reports
+from commentsense.operators import filters, quality, reports
 from commentsense.operators.joins import (
     join_map_regions,
     join_predictions,
@@ -184,16 +184,31 @@ def test_six_reports_equal_single_reports_on_random_rows(spark):
     assert long_form == expected
 
 
-def test_join_falls_back_to_sort_merge_beyond_the_bound(spark):
+def test_thread_join_is_the_same_with_and_without_broadcast(spark):
     c = spark.createDataFrame([(f"c{i}", f"t3_{i % 7}") for i in range(100)], "id string, link_id string")
     t = spark.createDataFrame([(str(i), f"T{i}", i) for i in range(5)], "id string, title string, score long")
+    small = sorted(join_submissions(c, t).collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = join_submissions(c, t, broadcast_max_rows=0)
-        small = join_submissions(c, t)
-        plan_big = big._jdf.queryExecution().executedPlan().toString()
-        plan_small = small._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan_big and "BroadcastHashJoin" in plan_small
-        assert sorted(big.collect()) == sorted(small.collect())
+        assert sorted(join_submissions(c, t).collect()) == small
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_latest_version_of_each_comment(spark):
+    # Made-up comments: one re-fetched and copied, one stored once, one without an id.
+    rows = [("a", "old", 1), ("a", "new", 5), ("a", "new", 5), ("b", None, 2), (None, "x", 3)]
+    df = spark.createDataFrame(rows, "id string, body string, retrieved_on long")
+    got = sorted(tuple(r) for r in quality.latest_versions(df).collect())
+    assert got == [("a", "new", 5, 3), ("b", None, 2, 1)]
+
+
+def test_label_agreement_counts_other_workers_only(spark):
+    # Made-up answers: w1 answers c1 twice alone; w1 and w2 agree on c2 and differ on c3.
+    rows = [("w1", "c1", "1"), ("w1", "c1", "1"), ("w1", "c2", "1"), ("w2", "c2", " 1"), ("w1", "c3", "-1"), ("w2", "c3", "0")]
+    df = spark.createDataFrame(rows, "worker_id string, input_id string, label_code string")
+    got = sorted(tuple(r) for r in quality.worker_agreement(df).collect())
+    assert got == [("w1", 4, 2, 1, 50.0), ("w2", 2, 2, 1, 50.0)]
+    votes = sorted(tuple(r) for r in quality.label_agreement(df).collect())
+    assert votes == [("c1", 2, 2, 0, True), ("c2", 2, 2, 0, True), ("c3", 2, 0, 1, False)]

@@ -60,6 +60,16 @@ def test_matches_brute_force_across_many_ranges(spark, seed):
     assert roc.roc_auc_binned(df).first().auc == pytest.approx(_brute_auc(pairs), abs=0.01)
 
 
+def test_binned_curve_has_at_most_the_given_points(spark, monkeypatch):
+    rnd = random.Random(9)
+    pairs = [(i / 2000, int(rnd.random() < i / 2000)) for i in range(1999)]
+    seen = []
+    whole = roc.auc_from_points
+    monkeypatch.setattr(roc, "auc_from_points", lambda points, p, n: seen.append(points.count()) or whole(points, p, n))
+    assert roc.roc_auc_binned(_df(spark, pairs)).first().auc == pytest.approx(_brute_auc(pairs), abs=0.01)
+    assert 900 < seen[0] + 1 <= 1000
+
+
 def test_few_ranges_same_answer(spark):
     df = _df(spark, PAIRS * 7)
     cum_a, p, n = roc.cumulative_counts(roc.score_counts(df), ranges=1)

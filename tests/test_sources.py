@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from commentsense.sources.checkpoint import checkpoint_parquet, complete_attempt
-from commentsense.sources.csv_io import read_csv_folder, read_label_csv, report_schema, write_csv_folder
+from commentsense.sources.csv_io import CSV_OPTIONS, read_csv_folder, read_label_csv, report_schema, write_csv_folder
 from commentsense.sources.json_lines import parse_comment_lines, quarantine_lines
 
 # Made-up dump lines for the test, including deliberately broken ones.
@@ -23,6 +23,13 @@ LINES = [
     (8, ""),
     (9, '{"id":"g","body":5}'),
     (10, '{"id":"h"} trailing'),
+    (11, '{"id":"i"}\r'),
+    (12, '\t{"id":"j"}'),
+    (13, '{"id":"k"}{"id":"l"}'),
+    (14, '{"id":"m"} x}'),
+    (15, '{"id":"n"},{"id":"o"}'),
+    (16, '{"id":"p"}]'),
+    (17, '{"id":"q","id":"r"}'),
 ]
 
 
@@ -34,13 +41,13 @@ def _lines(spark):
 def test_json_lines_strict_and_typed(spark):
     lines = _lines(spark)
     good = {r.dump_line_id: r for r in parse_comment_lines(lines, keep=["dump_line_id"]).collect()}
-    assert set(good) == {1, 2, 3, 9}
+    assert set(good) == {1, 2, 3, 9, 11, 12}
     assert good[1].body == "café" and good[1].score == -2 and good[1].created_utc == 5
     assert good[2].score is None and good[2].body is None and good[2].created_utc == 7
     assert good[3].score is None and good[3].body == "x"
     assert good[9].body is None
     bad = sorted(r.dump_line_id for r in quarantine_lines(lines).collect())
-    assert bad == [4, 5, 6, 10]
+    assert bad == [4, 5, 6, 10, 13, 14, 15, 16, 17]
 
 
 def test_report_csv_round_trip(spark, tmp_path):
@@ -68,13 +75,11 @@ def test_day_report_file_is_sorted(spark, tmp_path):
 
 def test_label_csv_keeps_text(spark, tmp_path):
     # Made-up label export rows for the test.
-    rows = [("c1", " 1"), ("c2", None), ("c3", "1.0")]
+    rows = [("c1", " 1"), ("c2", None), ("c3", "1.0"), ("c4", "")]
     path = str(tmp_path / "labels")
-    spark.createDataFrame(rows, "`Input.id` string, labeldjt string").write.option("header", "true").option(
-        "ignoreLeadingWhiteSpace", "false"
-    ).csv(path)
-    got = sorted(read_label_csv(spark, path).collect(), key=lambda r: r.id)
-    assert [(r.id, r.label) for r in got] == [("c1", " 1"), ("c2", None), ("c3", "1.0")]
+    spark.createDataFrame(rows, "`task.id` string, answer string").write.options(**CSV_OPTIONS).csv(path)
+    got = sorted(read_label_csv(spark, path, "task.id", "answer").collect(), key=lambda r: r.id)
+    assert [(r.id, r.label) for r in got] == rows
 
 
 def test_checkpoint_reuses_complete_and_ignores_partial(spark, tmp_path):
@@ -93,12 +98,12 @@ def test_checkpoint_reuses_complete_and_ignores_partial(spark, tmp_path):
     assert complete_attempt(spark, folder).split("/")[-1] != "run-000partial"
 
 
-def test_large_report_is_split_into_parts(spark, tmp_path):
+def test_reports_are_one_file_unless_asked_for_in_parts(spark, tmp_path):
     from commentsense.plans.jobs import write_reports
 
     rows = [("title", f"t{i}", 1, 50.0, 0.0) for i in range(40)] + [("date", "2018-10-01", 3, 10.0, 20.0)]
     report = spark.createDataFrame(rows, "report string, key string, comments long, Positive double, Negative double")
-    write_reports(report.repartition(4), str(tmp_path), single_file_max_rows=10)
+    write_reports(report.repartition(4), str(tmp_path), in_parts=("title",))
     total_files = [f for f in os.listdir(tmp_path / "total") if f.endswith(".csv")]
     day_files = [f for f in os.listdir(tmp_path / "day") if f.endswith(".csv")]
     assert len(total_files) > 1 and len(day_files) == 1
