@@ -156,6 +156,40 @@ def train_sentiment_models(
     return Training(folder)
 
 
+def tune_sentiment_models(
+    spark: SparkSession,
+    comments: DataFrame,
+    labels: DataFrame,
+    folder: str,
+    reg_params: tuple[float, ...],
+    seed: int = 42,
+) -> DataFrame:
+    """Choose each classifier's regularization by cross-validated AUC and test the winner.
+
+    Returns one row per target and value: target, reg_param, mean_auc, chosen,
+    and test_auc of the chosen value refitted on the whole training half. The
+    vocabulary and both chosen classifiers are saved under ``folder``/model.
+    """
+    _, vocab, vectorized = prepare_training(spark, comments, labels, folder)
+    rows, models = [], {}
+    for target in M.TARGETS:
+        tagged = _write_read(
+            split_halves(vectorized, target, seed).select("id", "features", "terms", target, "half"), f"{folder}/{target}"
+        )
+        grid = [(value, M.MAX_ITER) for value in reg_params]
+        cv = M.cross_validate(tagged.where("half = 'train'").drop("terms"), target, seed=seed, grid=grid)
+        test = tagged.where("half = 'test'").select("terms", F.col(target).cast("double").alias("label"))
+        auc = roc_auc(M.class_one_probability(test, vocab, cv.model).select("score", "label")).first()["auc"]
+        models[target] = cv.model
+        for value, mean_auc in zip(reg_params, cv.mean_aucs):
+            chosen = value == cv.reg_param
+            rows.append((target, value, mean_auc, chosen, auc if chosen else None))
+    M.save_model(M.sentiment_pipeline(vocab, models["positive"], models["negative"]), f"{folder}/model")
+    return spark.createDataFrame(
+        rows, "target string, reg_param double, mean_auc double, chosen boolean, test_auc double"
+    )
+
+
 def fit_once(spark: SparkSession, comments: DataFrame, labels: DataFrame, folder: str) -> PipelineModel:
     """Both classifiers fitted once on all labeled rows: no split, no cross-validation."""
     _, vocab, vectorized = prepare_training(spark, comments, labels, folder)

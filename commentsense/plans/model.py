@@ -117,6 +117,8 @@ class CrossValidated:
     fold_aucs: list[float | None]
     reg_param: float = REG_PARAM
     max_iter: int = MAX_ITER
+    # Mean AUC of every setting, in the order of the grid.
+    mean_aucs: tuple[float | None, ...] = ()
 
 
 def _exact_auc(scored: DataFrame, label_col: str) -> float | None:
@@ -163,7 +165,9 @@ def cross_validate(
             aucs = [[auc.result() for auc in tried] for tried in tries]
             best = max(range(len(grid)), key=lambda i: (-1.0 if mean(aucs[i]) is None else mean(aucs[i]), -i))
             model = early.result() if early else classifier(label_col, *grid[best]).fit(data)
-        return CrossValidated(model, mean(aucs[best]), aucs[best], *grid[best])
+        return CrossValidated(
+            model, mean(aucs[best]), aucs[best], *grid[best], tuple(mean(a) for a in aucs)
+        )
     finally:
         data.unpersist()
 

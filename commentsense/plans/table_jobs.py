@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from commentsense.functions import text as T
 from commentsense.functions.keys import epoch_to_date, strip_id_prefix
 from commentsense.functions.sql_functions import register_sql_functions
-from commentsense.operators import filters
+from commentsense.operators import filters, studies
 from commentsense.operators.joins import join_labels, join_submissions
 from commentsense.operators.quality import label_agreement as agreement_of
 from commentsense.operators.quality import latest_versions, worker_agreement
@@ -525,6 +525,29 @@ def top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     )
 
 
+def tune_sentiment_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated AUC of three regularization strengths per classifier, and the winner's test AUC."""
+    comments, labels = _training_inputs(spark, folder)
+    return jobs.tune_sentiment_models(spark, comments, labels, fresh_dir(spark, "tune"), (0.01, 0.1, 1.0))
+
+
+def threshold_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits and misses of each classifier on its held-out half, at thresholds from 5 to 95 percent."""
+    return studies.threshold_report(holdout_scores(spark, folder), M.TARGETS)
+
+
+def comment_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many comments each filter and join of the scoring job leaves."""
+    columns = ["id", "link_id", "body", "author_flair_text"]
+    return studies.comment_funnel(tables.read_comments(spark, folder, columns), tables.read_threads(spark, folder))
+
+
+def day_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten terms that set each day's scored comments apart from the whole period."""
+    comments = filters.eligible_for_scoring(tables.read_comments(spark, folder, ["created_utc", "body"]))
+    return studies.day_terms(with_text_forms(comments, forms=("terms",)))
+
+
 def sarcasm_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: comments with a body, those carrying the sarcasm tag, and their share in percent.
 
