@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from commentsense.session import fresh_dir
+from commentsense.session import stored as write_and_read
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,12 +18,15 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared checkpoint folder and read it back.
 
-    Later jobs start from the written rows, so nothing upstream is computed
-    twice and a lost executor costs no more than its running tasks.
+    Shuffle files of the write are of no more use and are removed right after it.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return write_and_read(df, name)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
 def id_remainder(id_col: str, divisor: int) -> Column:
