@@ -2,8 +2,8 @@
 
 Every distinct word of a text votes with its hash: for each bit, the weight of
 the words that have it set is set against the rest. Long words weigh more, as
-short ones are shared by most texts of a language. Votes are summed in 16-bit
-lanes, four to a long, so one pass of additions serves four bits.
+short ones are shared by most texts of a language. Votes are summed in 32-bit
+lanes, two to a long, so one addition serves two bits.
 
 For the search, a fingerprint is cut into one block more than the radius. Two
 fingerprints within the radius agree in at least one block, so each is listed in
@@ -22,12 +22,11 @@ PARTS = 2  # 64-bit halves
 BITS = 64 * PARTS
 RADIUS = 3
 MAX_WEIGHT = 15
-LANES = 0x0001000100010001
-# Terms whose weights together always fit a lane.
-TERMS_PER_SUM = (1 << 16) // (MAX_WEIGHT + 1)
+LANE_BITS = 32  # room for over 200 million distinct words in a text
+LANES = 0x0000000100000001
 WHITE_SPACE = "[ \\t-\\r]+"
 
-_SUMS = [(part, shift) for part in range(PARTS) for shift in range(16)]
+_SUMS = [(part, shift) for part in range(PARTS) for shift in range(LANE_BITS)]
 
 
 def _word_votes(word: Column) -> list[Column]:
@@ -54,24 +53,22 @@ def fingerprints(docs: DataFrame, keys: list[str], text: str = "text") -> DataFr
 
     ``keys`` identify a text and are carried along. Equal texts have equal
     fingerprints; null and empty texts, and texts of white space, have zero.
-    A long text's votes are summed in several steps, so no lane overflows.
     """
     own = [F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
     named = [f"_k{i}" for i in range(len(keys))]
     words = F.array_distinct(F.split(F.coalesce(F.col(text), F.lit("")), WHITE_SPACE))
-    terms = docs.select(*own, F.posexplode(words).alias("_at", "_word"))
-    group = F.floor(F.col("_at") / TERMS_PER_SUM).alias("_group")
+    terms = docs.select(*own, F.explode(words).alias("_word"))
     weight = F.least(F.length("_word"), F.lit(MAX_WEIGHT)).cast("long").alias("_weight")
-    votes = terms.select(*named, group, weight, *_word_votes(F.col("_word")))
-    sums = votes.groupBy(*named, "_group").agg(
+    votes = terms.select(*named, weight, *_word_votes(F.col("_word")))
+    sums = votes.groupBy(*named).agg(
         F.sum("_weight").alias("_total"), *[F.sum(f"v{p}_{s}").alias(f"v{p}_{s}") for p, s in _SUMS]
     )
     lanes = [
-        F.sum(F.shiftrightunsigned(f"v{p}_{s}", 16 * lane).bitwiseAND(F.lit(0xFFFF))).alias(f"b{p}_{s + 16 * lane}")
+        F.shiftrightunsigned(f"v{p}_{s}", LANE_BITS * lane).bitwiseAND(F.lit(0xFFFFFFFF)).alias(f"b{p}_{s + LANE_BITS * lane}")
         for p, s in _SUMS
-        for lane in range(4)
+        for lane in range(2)
     ]
-    counted = sums.groupBy(*named).agg(F.sum("_total").alias("_total"), *lanes)
+    counted = sums.select(*named, "_total", *lanes)
     return counted.select(
         *[F.col(n).alias(k) for n, k in zip(named, keys)],
         F.array(*[_half(part) for part in range(PARTS)]).alias("print"),
