@@ -173,4 +173,6 @@ def near_duplicate_groups(
     named = distinct.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
+    # Two plain tables: Spark can split the partition of a large group of copies.
+    named = stored(named, "named-fingerprints")
     return prints.join(named, "fingerprint").select(F.col("node").alias(key), "fingerprint", "component_id")

@@ -279,10 +279,13 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     key_type = docs.schema["key"].dataType.simpleString()
     columns = f"anchor long, region long, key {key_type}, start long, starts short, place short"
     every = stored(docs.mapInArrow(_find_regions, columns), "regions")
-    anchors = every.groupBy("anchor").agg(
+    counted = every.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), (F.min("region") == F.max("region")).alias("alike")
     )
-    repeated = stored(every.join(anchors.where("n > 1").drop("n"), "anchor"), "repeated-regions")
+    # Stored on its own, so the join below reads two plain tables and Spark can
+    # split the partition of a passage that very many documents share.
+    anchors = stored(counted.where("n > 1").drop("n"), "repeated-anchors")
+    repeated = stored(every.join(anchors, "anchor"), "repeated-regions")
 
     varied = repeated.where("not alike")
     # Distinct regions, each with one place where its bytes can be read.
