@@ -30,9 +30,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 WINDOW = 2048
 END_ID = 1
 MAX_OPEN_WINDOWS = 2048
-# A rest below this length is padded to it instead of being cut further.
-SHORTEST_WINDOW = 64
 ID_BYTES = 4
+CLOSING_MARKS = b"!#$%&*,.:;?"
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -43,8 +42,10 @@ def tokenizer_path(folder: str | None = None) -> str:
 class WordTokenizer:
     """Token ids of texts, remembered per word.
 
-    For a tokenizer whose tokens never span white space: the ids of a text are
-    those of its words in a row. Ids are kept as little-endian 32-bit bytes.
+    For a tokenizer that ignores case and cuts texts at white space and between
+    letters and marks: the ids of a text are those of its words in a row, and
+    a word's closing marks can be coded apart from its letters. Ids are kept as
+    little-endian 32-bit bytes.
     """
 
     def __init__(self, definition: str):
@@ -52,12 +53,25 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        self._parts = WordMemory(self._encode_parts)
         self._memory = WordMemory(self._encode_words)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode() for word in words]
+    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
+        texts = [part.decode() for part in parts]
         coded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack_ids(f"<{len(word.ids)}I", *word.ids) for word in coded]
+        return [pack_ids(f"<{len(part.ids)}I", *part.ids) for part in coded]
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        split = []
+        for word in words:
+            letters = word.rstrip(CLOSING_MARKS)
+            if letters.decode().isalpha():
+                marks = word[len(letters) :]
+                split.append([letters.lower(), marks] if marks else [letters.lower()])
+            else:
+                split.append([word])
+        known = self._parts.learn(split)
+        return [b"".join(map(known.__getitem__, parts)) for parts in split]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, without special tokens around them."""
@@ -90,7 +104,7 @@ class WindowPacker:
         if start < total:
             self._place((key, start, ids[start * ID_BYTES :], total))
         if self.n_open > self.max_open:
-            self.close()
+            self.refill()
 
     def _place(self, piece: tuple) -> None:
         n = len(piece[2]) // ID_BYTES
@@ -126,14 +140,18 @@ class WindowPacker:
             offset += len(ids) // ID_BYTES
         self.next += 1
 
-    def close(self) -> None:
-        """Refill the open windows without gaps; a rest takes power-of-two lengths."""
+    def refill(self, last: bool = False) -> None:
+        """Empty the open windows and fill new ones without gaps; the rest stays open.
+
+        The ``last`` time, the rest goes to windows of power-of-two lengths.
+        """
         pieces = [p for level in reversed(self.open) for window in level for p in window]
         self.open = [[] for _ in range(self.size)]
         self.levels[:] = 0
         self.n_open = 0
         left = sum(len(p[2]) for p in pieces) // ID_BYTES
-        room, window = self._next_length(left), []
+        length = lambda: self.size if left >= self.size or not last else 1 << max(left.bit_length() - 1, 0)
+        room, window = length(), []
         for key, start, ids, total in pieces:
             while ids:
                 part, ids = ids[: room * ID_BYTES], ids[room * ID_BYTES :]
@@ -142,14 +160,10 @@ class WindowPacker:
                 start, room, left = start + taken, room - taken, left - taken
                 if not room:
                     self._finish(window)
-                    room, window = self._next_length(left), []
+                    room, window = length(), []
         if window:
-            self._finish(window)
-
-    def _next_length(self, left: int) -> int:
-        if left >= self.size:
-            return self.size
-        return max(SHORTEST_WINDOW, 1 << max(left.bit_length() - 1, 0))
+            self.open[self.size - room].append(window)
+            self.levels[self.size - room] = self.n_open = 1
 
 
 PIECES = "start long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -196,7 +210,7 @@ def pack(
                     packer.add(own, ids + end)
                 yield _pieces(packer, kind, key)
         if kind is not None:
-            packer.close()
+            packer.refill(last=True)
             yield _pieces(packer, kind, key)
 
     return docs.select(key, text).mapInArrow(packed, f"`{key}` {key_type}, {PIECES}")

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from commentsense.llm import packing
 
-TEXTS = [None, "", " ", "Hello, World's END 12", "a\x1cb c É", "<|endoftext|> x", "z" * 3000] + [
+TEXTS = [None, "", " ", "It's Ended!!! x1. Ünd, ÜND? ΣΑΣ. e\u0301. a\u0301 ... <|ENDOFTEXT|>.", "Hello, World's END 12", "a\x1cb c É", "<|endoftext|> x", "z" * 3000] + [
     f"some words {i} " * (i * i) for i in range(1, 40)
 ]
 
@@ -43,12 +43,13 @@ def test_padding_is_small_and_most_documents_stay_whole():
     sizes = [min(6000, int(rng.lognormvariate(6, 1.2)) + 1) for _ in range(4000)]
     for key, size in enumerate(sizes):
         packer.add(key, b"abcd" * size)
-    packer.close()
+    packer.refill(last=True)
     fill = defaultdict(int)
     for _, _, ids, _, window, _ in packer.done:
         fill[window] += len(ids) // 4
-    padded = sum(0 if n & (n - 1) == 0 else max(64, 1 << (n - 1).bit_length()) - n for n in fill.values())
-    assert sum(fill.values()) == sum(sizes) and padded < 64
+    # Full windows, and a few shorter ones that need no padding either.
+    assert sum(fill.values()) == sum(sizes) and all(n & (n - 1) == 0 for n in fill.values())
+    assert sum(n < 2048 for n in fill.values()) <= 11
     needed = sum(1 + (size - 1) // 2048 for size in sizes)
     assert len(packer.done) < 1.05 * needed
 
@@ -58,7 +59,7 @@ def test_documents_of_an_awkward_size_keep_few_windows_open():
     for key in range(1000):
         packer.add(key, b"abcd" * 60)
         assert packer.n_open <= 11
-    packer.close()
+    packer.refill(last=True)
     assert len({p[4] for p in packer.done}) < 700  # 1000 if no document were cut
 
 
