@@ -10,6 +10,7 @@ words and letter shapes, which also judges documents on which no rule votes.
 from __future__ import annotations
 
 import uuid
+from struct import pack
 from zlib import crc32
 
 import numpy as np
@@ -84,19 +85,20 @@ def fit_labellers(patterns: np.ndarray, counts: np.ndarray) -> dict:
     return {"posterior": posterior, "accuracy": right / voted}
 
 
-def word_features(word: bytes) -> list[int]:
-    """Hashed features of a word: itself, its ending and the shape of its characters."""
+def word_features(word: bytes) -> bytes:
+    """Hashed features of a word, as 32-bit integers: itself, its ending and the shape of its characters."""
     text = word.decode()
     kinds = ["A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in text[:24]]
     shape = "".join(c for i, c in enumerate(kinds) if not i or c != kinds[i - 1])
-    return [crc32(name.encode()) % FEATURES for name in ("w" + text.lower(), "s" + shape, "e" + text[-2:])]
+    names = ("w" + text.lower(), "s" + shape, "e" + text[-2:])
+    return pack("<3I", *(crc32(name.encode()) % FEATURES for name in names))
 
 
 def text_features(words: list[bytes], known: dict) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers of a text and their weights, which have unit length."""
     if not words:
         return np.zeros(0, np.int64), np.zeros(0)
-    numbers, counts = np.unique(np.array([i for w in words for i in known[w]]), return_counts=True)
+    numbers, counts = np.unique(np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4"), return_counts=True)
     values = np.log1p(counts)
     return numbers, values / np.sqrt((values**2).sum())
 
