@@ -30,7 +30,8 @@ RUN_WORDS = 12
 FEATURES = 1 << 16
 EPOCHS = 12
 BATCH = 64
-MAX_CELLS = 1 << 21
+MAX_CELLS = 1 << 19
+TEXTS_AT_ONCE = 2000
 
 
 def word_features(word: bytes) -> list[int]:
@@ -56,6 +57,15 @@ def emissions(weights: np.ndarray, words: list[bytes]) -> np.ndarray:
     return np.concatenate([scores / np.maximum(sizes, 1)[:, None] * 8, sizes[:, None] > 0], axis=1)
 
 
+def _packed(weights: np.ndarray, words: list[bytes]) -> list[bytes]:
+    """The emissions of each word as 32-bit floats in a row, small to remember."""
+    out: list[bytes] = []
+    for at in range(0, len(words), 10_000):
+        rows = emissions(weights, words[at : at + 10_000]).astype(np.float32)
+        out.extend(row.tobytes() for row in rows)
+    return out
+
+
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray):
     """Label probabilities of every position, and summed pair probabilities.
 
@@ -204,15 +214,17 @@ def identify(docs: DataFrame, trained: dict, text: str = "text", out: str = "lan
         langs, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         if labels:
             memory = kept_in_worker(
-                name, lambda: WordMemory(lambda words: list(emissions(model["weights"], words)), 300_000)
+                name, lambda: WordMemory(lambda words: _packed(model["weights"], words), 400_000)
             )
-            split = [value.split() for value in utf8_values(texts)]
-            known = memory.learn(split)
-            rows = [np.array([known[w] for w in words]) for words in split]
-            for i, profile in enumerate(profiles(rows, model["moves"])):
-                if profile.any():
-                    best = int(profile.argmax())
-                    langs[i], scores[i] = labels[best], min(1.0, float(profile[best]))
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                split = [value.split() for value in utf8_values(texts[at : at + TEXTS_AT_ONCE])]
+                known = memory.learn(split)
+                flat = [b"".join(map(known.__getitem__, words)) for words in split]
+                rows = [np.frombuffer(row, np.float32).reshape(-1, len(labels) + 1) for row in flat]
+                for i, profile in enumerate(profiles(rows, model["moves"]), at):
+                    if profile.any():
+                        best = int(profile.argmax())
+                        langs[i], scores[i] = labels[best], min(1.0, float(profile[best]))
         return pa.StructArray.from_arrays([pa.array(langs), pa.array(scores)], ["lang", "score"])
 
     return docs.withColumn(out, identified(F.col(text)))

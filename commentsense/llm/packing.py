@@ -15,8 +15,8 @@ ends. The last rest goes to shorter windows whose lengths are powers of two.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 from struct import pack as pack_ids
 
 import numpy as np
@@ -24,13 +24,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from commentsense.llm.words import WordMemory, utf8_values
+from commentsense.llm.words import WordMemory, kept_in_worker, utf8_values
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 WINDOW = 2048
 END_ID = 1
 MAX_OPEN_WINDOWS = 2048
 ID_BYTES = 4
+MAX_KNOWN = 500_000
 CLOSING_MARKS = b"!#$%&*,.:;?"
 
 
@@ -53,8 +54,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._parts = WordMemory(self._encode_parts)
-        self._memory = WordMemory(self._encode_words)
+        self._parts = WordMemory(self._encode_parts, MAX_KNOWN)
+        self._memory = WordMemory(self._encode_words, MAX_KNOWN)
 
     def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
         texts = [part.decode() for part in parts]
@@ -169,12 +170,6 @@ class WindowPacker:
 PIECES = "start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer per Python worker, so its word memory outlives a task."""
-    return WordTokenizer(definition)
-
-
 def pack(
     docs: DataFrame,
     tokenizer_file: str,
@@ -194,11 +189,11 @@ def pack(
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
-    end = np.array([end_id], "<u4").tobytes()
+    name, end = uuid.uuid4().hex, np.array([end_id], "<u4").tobytes()
     key_type = docs.schema[key].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
+        tokenizer = kept_in_worker(name, lambda: WordTokenizer(definition.value))
         packer = WindowPacker(window, TaskContext.get().partitionId() << 40)
         kind = None
         for batch in batches:
