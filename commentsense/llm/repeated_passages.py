@@ -16,6 +16,8 @@ repeat at all:
    window. No suffix of a shard is sorted again. The passes also split the
    order wherever common prefixes end; what is left together after the last
    pass is an interval of repeated windows.
+4. A core with more regions than one merge takes is not gathered: each window
+   around it is hashed and counted on its own, so no task needs them all.
 """
 
 from __future__ import annotations
@@ -270,6 +272,23 @@ def _runs_of(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["anchor", "region", "low", "high"])
 
 
+def _counted_runs(pieces: DataFrame) -> DataFrame:
+    """Repeated window starts per region, by counting the hashes of all windows around each core."""
+    room = LENGTH - CORE
+    last = F.least(F.length("before"), F.length("before") + F.length("after") - room)
+    starts = pieces.where(last >= 0).withColumn("start", F.explode(F.sequence(F.lit(0), last)))
+    # Bytes of the window before its core; the rest of the room is after it.
+    ahead = F.length("before") - F.col("start")
+    parts = F.col("before").substr(F.col("start") + 1, ahead), F.col("after").substr(F.lit(1), room - ahead)
+    low = (F.col("first") + F.col("start")).cast("long")
+    windows = stored(
+        starts.select(F.xxhash64("core", ahead, *parts).alias("window"), "anchor", "region", low.alias("low")), "windows"
+    )
+    # Stored on its own, so Spark can split the partition of a window that very many regions share.
+    repeated = stored(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
+    return windows.join(repeated, "window").select("anchor", "region", "low", (F.col("low") + 1).alias("high"))
+
+
 def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (key, low, high): window starts from ``low`` up to before ``high`` repeat.
 
@@ -298,14 +317,17 @@ def repeated_windows(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     pieces = read.mapInArrow(
         _split_regions, "core long, anchor long, region long, first int, before binary, after binary"
     )
-    ordered = pieces.repartition("core").sortWithinPartitions("core")
+    pieces = stored(pieces, "pieces")
+    large = stored(pieces.groupBy("core").count().where(F.col("count") > MERGED_REGIONS).select("core"), "large-cores")
+    ordered = pieces.join(large, "core", "left_anti").repartition("core").sortWithinPartitions("core")
     runs = ordered.mapInArrow(_repeated_runs, "anchor long, region long, low long, high long")
 
     # A region that occurs twice as a whole repeats in all its windows.
     copied = distinct.where("n > 1").select(
         "anchor", "region", F.lit(0).cast("long").alias("low"), F.col("at.starts").cast("long").alias("high")
     )
-    in_regions = varied.join(runs.unionByName(copied), ["anchor", "region"])
+    counted_runs = _counted_runs(pieces.join(large, "core", "left_semi"))
+    in_regions = varied.join(runs.unionByName(counted_runs).unionByName(copied), ["anchor", "region"])
     return repeated.where("alike").select(
         "key", F.col("start").alias("low"), (F.col("start") + F.col("starts")).alias("high")
     ).unionByName(

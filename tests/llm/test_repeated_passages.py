@@ -51,6 +51,29 @@ def test_removed_bytes_equal_brute_force(make_docs, monkeypatch):
             assert got[i].n_bytes == len((texts[i] or "").encode())
 
 
+def test_a_core_with_many_regions_is_never_gathered(make_docs, monkeypatch):
+    rng = random.Random(6)
+    fresh = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    shared, edges = fresh(190), [fresh(12) for _ in range(3)]
+    texts = [fresh(40) + rng.choice(edges) + shared + rng.choice(edges) + fresh(40) for _ in range(60)]
+    monkeypatch.setattr(R, "MERGED_REGIONS", 5)
+    gathered = R._repeated_runs
+
+    def bounded(batches):
+        def checked():
+            for batch in batches:
+                assert max(Counter(batch.column(0).to_pylist()).values(), default=0) <= 5
+                yield batch
+
+        return gathered(checked())
+
+    monkeypatch.setattr(R, "_repeated_runs", bounded)
+    rows = R.remove_repeats(make_docs(texts)).collect()
+    got = {r.doc_id: r.deduplicated for r in rows}
+    for i, (kept, removed, spans) in enumerate(_expected([t.encode() for t in texts])):
+        assert removed and (bytes(got[i].kept), got[i].n_removed, got[i].n_spans) == (kept, removed, spans), i
+
+
 def test_merged_transforms_are_in_suffix_order():
     rng = np.random.default_rng(4)
     sizes = np.full(40, 12)
