@@ -34,6 +34,16 @@ def id_remainder(id_col: str, divisor: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % divisor
 
 
+def drawn_rows(df: DataFrame, key: str, rows: int, wanted: int) -> DataFrame:
+    """Add ``_draw``, a hash of the key, and keep a few more than ``wanted`` of ``rows`` rows by it.
+
+    The first ``wanted`` of them in its order are an even sample, whatever the other columns hold.
+    """
+    share = min(1.0, (1.1 * wanted + 100) / max(rows, 1))
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 30))
+    return df.withColumn("_draw", draw).where(F.col("_draw") < int(share * (1 << 30)))
+
+
 DOCUMENTS_PER_RANGE = 10_000
 
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commentsense.llm.common import drawn_rows
 from commentsense.llm.words import WordMemory, kept_in_worker, utf8_values
 
 UNKNOWN = "und"
@@ -167,17 +168,16 @@ def train(
     text: str = "text",
     lang: str = "lang",
     max_documents: int = TRAINING_DOCUMENTS,
+    key: str = "doc_id",
 ) -> dict:
     """Fit the model on texts with a known language; nulls are ignored.
 
-    About ``max_documents`` texts are drawn by a hash of their content, and
+    At most ``max_documents`` texts are drawn by a hash of their key, and
     the first ``TRAINING_WORDS`` words after a hashed start of each are learned from.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    known = known.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    n = known.count()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    share = min(1.0, max_documents / n) if n else 1.0
+    known = known.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key"))
+    sample = drawn_rows(known, "key", known.count(), max_documents).select("text", "lang", "_draw")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,10 +186,11 @@ def train(
                 words = value.split()
                 start = crc32(value) % max(1, len(words) - TRAINING_WORDS + 1)
                 passages.append(b" ".join(words[start : start + TRAINING_WORDS]).decode())
-            yield pa.RecordBatch.from_arrays([pa.array(passages, pa.string()), batch.column(1)], ["text", "lang"])
+            columns = [pa.array(passages, pa.string()), batch.column(1), batch.column(2)]
+            yield pa.RecordBatch.from_arrays(columns, ["text", "lang", "_draw"])
 
-    drawn = known.where(draw < int(share * (1 << 30))).mapInArrow(cut, "text string, lang string")
-    table = drawn.orderBy(F.xxhash64("text"), "lang").toArrow()
+    drawn = sample.mapInArrow(cut, "text string, lang string, _draw long")
+    table = drawn.orderBy("_draw", "text", "lang").limit(max_documents).toArrow()
     labels = sorted(set(table["lang"].to_pylist()))
     if not labels:
         return {"labels": []}

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from commentsense.llm.common import drawn_rows
 from commentsense.llm.words import WordMemory, kept_in_worker, utf8_values
 
 TRAINING_DOCUMENTS = 6000
@@ -106,7 +107,7 @@ def text_features(words: list[bytes], known: dict) -> tuple[np.ndarray, np.ndarr
 def fit_scorer(rows: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray) -> np.ndarray:
     """Logistic weights (the last one is the offset) for targets from 0 to 1."""
     weights, power = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 1e-6)
-    sizes = [len(numbers) for numbers, _ in rows]
+    sizes = np.array([len(numbers) for numbers, _ in rows], np.int64)
     owner = np.repeat(np.arange(len(rows)), sizes)
     numbers = np.concatenate([n for n, _ in rows] + [np.zeros(0, np.int64)])
     values = np.concatenate([v for _, v in rows] + [np.zeros(0)])
@@ -120,26 +121,31 @@ def fit_scorer(rows: list[tuple[np.ndarray, np.ndarray]], targets: np.ndarray) -
     return weights
 
 
-def train(docs: DataFrame, text: str = "text", max_documents: int = TRAINING_DOCUMENTS) -> dict:
+def train(
+    docs: DataFrame, text: str = "text", max_documents: int = TRAINING_DOCUMENTS, key: str = "doc_id"
+) -> dict:
     """Fit labeller accuracies on all documents and the scorer on a sample.
 
-    About ``max_documents`` texts, drawn by a hash of their content, train the
-    scorer on up to ``TRAINING_WORDS`` words from their middle.
+    At most ``max_documents`` texts, drawn by a hash of their key, train the
+    scorer on up to ``TRAINING_WORDS`` words from their middle. Null texts have
+    nothing to learn from and are not drawn.
     """
     votes = heuristic_votes(text)
     names = list(votes)
     # At most three votes to the power of the number of labellers.
-    counted = docs.select(*[c.alias(n) for n, c in votes.items()]).groupBy(*names).count().orderBy(*names).toPandas()
+    voted = docs.select(*[c.alias(n) for n, c in votes.items()], F.col(text).isNotNull().cast("int").alias("_filled"))
+    sums = F.count(F.lit(1)).alias("count"), F.sum("_filled").alias("filled")
+    counted = voted.groupBy(*names).agg(*sums).orderBy(*names).toPandas()
     patterns, counts = counted[names].to_numpy(), counted["count"].to_numpy().astype(float)
     if not len(patterns):
         return {"weights": np.zeros(FEATURES + 1), "accuracy": {}}
     labellers = fit_labellers(patterns, counts)
-    share = min(1.0, max_documents / counts.sum())
-    draw = F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(share * (1 << 30))
-    words = F.split(F.coalesce(F.col(text), F.lit("")), "[ \\t-\\r]+")
+    sample = drawn_rows(docs.where(F.col(text).isNotNull()), key, int(counted["filled"].sum()), max_documents)
+    words = F.split(text, "[ \\t-\\r]+")
     start = F.greatest(F.lit(1), ((F.size(words) - TRAINING_WORDS) / 2).cast("int"))
     middle = F.array_join(F.slice(words, start, F.lit(TRAINING_WORDS)), " ").alias("_middle")
-    drawn = docs.where(draw).select(middle, *[c.alias(n) for n, c in votes.items()]).toPandas()
+    learned = sample.select("_draw", middle, *[c.alias(n) for n, c in votes.items()])
+    drawn = learned.orderBy("_draw").limit(max_documents).toPandas()
     posterior = dict(zip(map(tuple, patterns.tolist()), labellers["posterior"]))
     targets = np.array([posterior[tuple(row)] for row in drawn[names].to_numpy().tolist()])
     split = [value.encode().split() for value in drawn["_middle"]]

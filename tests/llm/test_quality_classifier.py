@@ -28,6 +28,18 @@ def test_scores_agree_with_unseen_labels(spark, data_root):
     assert sum((r.score >= 0.5) == bool(r.quality) for r in rows) > 0.95 * len(rows)
 
 
+def test_null_texts_and_copies_do_not_crowd_the_sample(make_docs, monkeypatch):
+    drawn = []
+    fit = Q.fit_scorer
+    monkeypatch.setattr(Q, "fit_scorer", lambda rows, targets: drawn.extend(rows) or fit(rows, targets))
+    texts = [None] * 300 + ["The same sentence again."] * 200 + [f"Sentence {'x' * i} is new." for i in range(200)]
+    Q.train(make_docs(texts), max_documents=60)
+    sizes = [len(numbers) for numbers, _ in drawn]
+    assert len(drawn) == 60 and min(sizes) > 0
+    copies = sum(np.array_equal(n, m) for n, _ in drawn for m, _ in drawn) - 60
+    assert 0 < copies < 50 * 49
+
+
 def test_odd_rows(make_docs):
     docs = make_docs([None, "", "A plain sentence.", "A plain sentence.", "x### y$$$ " * 20000], quality=7)
     rows = Q.score(docs, Q.train(docs)).orderBy("doc_id").collect()
