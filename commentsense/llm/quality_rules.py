@@ -81,13 +81,11 @@ def line_fault(line: str, words: list[str]) -> str | None:
     nearly all letters capitals, and exclamation marks. ``boilerplate``: a
     short line with a phrase of site furniture.
     """
-    marked = len(_SYMBOL.findall(line))
-    if marked:
-        bars = len(_BAR.findall(line))
-        if bars >= 3 and 5 * bars >= len(words):
-            return "navigation"
-        if 3 * sum(1 for w in words if _SYMBOL.search(w)) >= len(words):
-            return "symbols"
+    bars = len(_BAR.findall(line))
+    if bars >= 3 and 5 * bars >= len(words):
+        return "navigation"
+    if _SYMBOL.search(line) and 3 * sum(1 for w in words if _SYMBOL.search(w)) >= len(words):
+        return "symbols"
     if len(words) >= 5 and "!" in line and line.upper() == line and line.lower() != line:
         return "shouting"
     if len(words) <= BOILERPLATE_MAX_WORDS and _BOILERPLATE.search(line.lower()):

@@ -31,6 +31,13 @@ def test_lines_are_removed_and_heavy_losses_reject(make_docs):
     assert got[6].kept and got[6].word_chars == len(GOOD) - 11
 
 
+def test_navigation_bars_with_any_separator():
+    for separator in "|>»•·/":
+        line = f" {separator} ".join(["Home", "News", "Sport", "Contact"])
+        assert Q.line_fault(line, line.split()) == "navigation"
+        assert Q.judge(f"{GOOD}\n{line}")["clean_text"] == GOOD
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(3)
     for _ in range(300):
