@@ -18,6 +18,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from struct import pack as pack_ids
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,8 @@ class WordTokenizer:
         split = []
         for word in words:
             letters = word.rstrip(CLOSING_MARKS)
-            if letters.decode().isalpha():
+            # Some letters become a letter and a combining mark, which joins the marks after it.
+            if normalize("NFC", letters.decode()).lower().isalpha():
                 marks = word[len(letters) :]
                 split.append([letters.lower(), marks] if marks else [letters.lower()])
             else:

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from commentsense.llm import packing
 
-TEXTS = [None, "", " ", "It's Ended!!! x1. Ünd, ÜND? ΣΑΣ. e\u0301. a\u0301 ... <|ENDOFTEXT|>.", "Hello, World's END 12", "a\x1cb c É", "<|endoftext|> x", "z" * 3000] + [
+TEXTS = [None, "", " ", "It's Ended!!! x1. Ünd, ÜND? ΣΑΣ. e\u0301. a\u0301 ... <|ENDOFTEXT|>.", "Hello, World's END 12", "a\x1cb c É", "<|endoftext|> x", "Mİ? İ, \u0958, \u0915\u093c!", "z" * 3000] + [
     f"some words {i} " * (i * i) for i in range(1, 40)
 ]
 
