@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from commentsense.llm import (
     byte_bpe,
+    decontamination,
     fingerprints,
     language_id,
     language_model,
@@ -173,3 +174,19 @@ def clean_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder).select("doc_id", "text")
     judged = quality_rules.clean_lines(docs).select("doc_id", "quality.*")
     return judged.drop("clean_text")
+
+
+def mark_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words inside passages of the folder's ``benchmark`` items, and which items."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    found = decontamination.find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    items = F.array_sort(F.transform("leaks.items", lambda item: item.cast("string")))
+    return found.select(
+        "doc_id",
+        "leaks.n_words",
+        "leaks.n_hit",
+        F.size("leaks.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("leaks.n_hit") > 0).alias("contaminated"),
+        "leaks.spans",
+    )
