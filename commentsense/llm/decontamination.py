@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from commentsense.llm.common import stored
-from commentsense.llm.words import kept_in_worker, utf8_values
+from commentsense.llm.words import kept_in_worker, text_blocks, utf8_values
 
 WINDOW_WORDS = 10
 # Words of benchmark text in one automaton; more items are dealt over several ones.
@@ -75,19 +75,17 @@ class WindowFinder:
 
     def find(self, text: bytes) -> tuple[int, list[tuple[int, int]], set]:
         """Number of words in a normalised text, hits as (first word, end), and the items found."""
-        n, at, tail, hits, seen = 0, 0, (), [], set()
-        while at < len(text):
-            # Blocks end between words; the last words of a block are scanned again with the next.
-            end = text.find(b" ", at + BLOCK_BYTES)
-            end = len(text) if end < 0 else end
-            words = text[at:end].split()
+        n, tail, hits, seen = 0, (), [], set()
+        for block in text_blocks(text, BLOCK_BYTES):
+            # The last words of a block are scanned again with the next.
+            words = block.split()
             ids = tail + tuple(map(self._numbers.get, words, repeat(0)))
             first = n - len(tail)
             if self.windows:
                 for last, number in self._automaton.iter(ids):
                     seen.add(number)
                     hits.append((first + last + 1 - len(self.windows[number][0]), first + last + 1))
-            n, at, tail = n + len(words), end, ids[max(0, len(ids) - self.window + 1) :]
+            n, tail = n + len(words), ids[max(0, len(ids) - self.window + 1) :]
         return n, hits, set().union(*(self.windows[number][1] for number in seen))
 
 

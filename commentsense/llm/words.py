@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 
@@ -20,6 +20,16 @@ def utf8_values(texts: pa.Array) -> list[bytes]:
     return [value or b"" for value in texts.cast(pa.binary()).to_pylist()]
 
 
+def text_blocks(text: bytes, size: int = 1 << 22) -> Iterator[bytes]:
+    """Cut a long text before spaces into blocks of about ``size`` bytes."""
+    at = 0
+    while at < len(text):
+        end = text.find(b" ", at + size)
+        end = len(text) if end < 0 else end
+        yield text[at:end]
+        at = end
+
+
 class WordMemory:
     """A dictionary of words whose values are computed in bulk when first needed."""
 
