@@ -88,15 +88,20 @@ REPORTS: tuple[tuple[str, str], ...] = (
 )
 
 
-def six_reports(
-    scored: DataFrame, time_col: str = "time", state_col: str = "state", zone: str = "UTC"
+def report_groups(
+    scored: DataFrame,
+    *totals: Column,
+    measures: tuple[str, ...] = ("pos", "neg"),
+    time_col: str = "time",
+    state_col: str = "state",
+    zone: str = "UTC",
 ) -> DataFrame:
-    """All six reports in long form from one pass over the scored rows.
+    """The groups of all six reports, each with the given aggregates of the ``measures`` columns.
 
     One grouping-sets aggregate replaces six scans: each row is expanded once
     per report, partially aggregated map-side and shuffled once. Output:
-    report, key (the group value as text; dates as yyyy-MM-dd), comments,
-    Positive, Negative. The state report keeps only valid state names.
+    report, key (the group value as text; dates as yyyy-MM-dd) and the totals.
+    The state report keeps only valid state names.
     """
     keyed = scored.select(
         F.col("title"),
@@ -105,15 +110,11 @@ def six_reports(
         F.col("comment_score"),
         F.col("story_score").alias("submission_score"),
         F.col("gilded"),
-        F.col("pos"),
-        F.col("neg"),
+        *measures,
     )
     names = [name for name, _ in REPORTS]
     agg = keyed.groupingSets([[F.col(n)] for n in names], *[F.col(n) for n in names]).agg(
-        F.grouping_id(*[F.col(n) for n in names]).alias("_gid"),
-        F.count(F.lit(1)).alias("comments"),
-        rate("pos").alias("Positive"),
-        rate("neg").alias("Negative"),
+        F.grouping_id(*[F.col(n) for n in names]).alias("_gid"), F.struct(*totals).alias("_totals")
     )
     width = len(names)
     report = None
@@ -124,10 +125,16 @@ def six_reports(
         report = F.when(cond, F.lit(n)) if report is None else report.when(cond, F.lit(n))
         value = F.col(n).cast("string")
         key = F.when(cond, value) if key is None else key.when(cond, value)
-    out = agg.select(report.alias("report"), key.alias("key"), "comments", "Positive", "Negative")
+    out = agg.select(report.alias("report"), key.alias("key"), "_totals.*")
     return out.where(~((F.col("report") == "state") & F.col("key").isNull()))
 
 
+def six_reports(scored: DataFrame, **columns: str) -> DataFrame:
+    """All six reports in long form from one pass: report, key, comments, Positive, Negative."""
+    comments = F.count(F.lit(1)).alias("comments")
+    return report_groups(scored, comments, rate("pos").alias("Positive"), rate("neg").alias("Negative"), **columns)
+
+
 def date_range(daily: DataFrame, date_col: str = "date") -> DataFrame:
     """First and last day of a daily report: one row (start, end)."""
     return daily.agg(F.min(date_col).alias("start"), F.max(date_col).alias("end"))

@@ -14,7 +14,7 @@ are.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from commentsense.session import stored
@@ -31,18 +31,23 @@ def score_counts(pairs: DataFrame, score: str = "score", label: str = "label") -
     )
 
 
-def cumulative_counts(counts: DataFrame, ranges: int = RANGES) -> tuple[DataFrame, int, int]:
-    """Add ``cum_pos`` and ``cum_neg``: counts of pairs scoring at or above each score.
-
-    Returns the table and the class totals (P, N).
-    """
+def _with_range(counts: DataFrame, ranges: int) -> DataFrame:
+    """Add ``_range``, the number of the score range that a row falls into."""
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(counts.approxQuantile("score", probs, 1.0 / (4 * ranges)))) if ranges > 1 else []
     splits = [float("-inf")] + cuts + [float("inf")]
     if len(splits) < 3:
         splits = [float("-inf"), 0.0, float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="_range", handleInvalid="keep")
-    ranged = bucketed.transform(counts).withColumn("_range", F.col("_range").cast("int"))
+    return bucketed.transform(counts).withColumn("_range", F.col("_range").cast("int"))
+
+
+def cumulative_counts(counts: DataFrame, ranges: int = RANGES) -> tuple[DataFrame, int, int]:
+    """Add ``cum_pos`` and ``cum_neg``: counts of pairs scoring at or above each score.
+
+    Returns the table and the class totals (P, N).
+    """
+    ranged = _with_range(counts, ranges)
     totals = ranged.groupBy("_range").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).collect()
     totals = sorted(((r["_range"], r["p"] or 0, r["n"] or 0) for r in totals), reverse=True)
     offsets: list = []
@@ -142,3 +147,63 @@ def roc_auc_binned(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.max("cum_pos").alias("cum_pos")
     )
     return auc_from_points(merged, p, n).select("auc")
+
+
+def auc_by(
+    pairs: DataFrame, by: list[str], score: str = "score", label: str = "label", ranges: int = RANGES
+) -> DataFrame:
+    """Exact area of many groups of pairs in one pass, with its standard error.
+
+    One row per group: the ``by`` columns (not NULL), positives, negatives, auc,
+    std_error. The win share of a pair is the share of pairs of the other class that it
+    ranks right, ties counting one half. Its mean is the area; the error comes
+    from the sample variances of both classes' win shares. The area is NULL if a
+    class is absent, the error if a class has fewer than two pairs.
+    """
+    is_pos = (F.col(label) == 1).cast("long")
+    counts = pairs.groupBy(*by, F.col(score).alias("score")).agg(
+        F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg")
+    )
+    ranged = _with_range(stored(counts, "score-counts"), ranges)
+    # At most one row per group and range.
+    totals = ranged.groupBy(*by, "_range").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    whole = Window.partitionBy(*by)
+    above = whole.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *by,
+        "_range",
+        F.coalesce(F.sum("p").over(above), F.lit(0)).alias("p_above"),
+        F.sum("p").over(whole).alias("positives"),
+        F.sum("n").over(whole).alias("negatives"),
+        F.coalesce(F.sum("n").over(above), F.lit(0)).alias("n_above"),
+    )
+    higher = Window.partitionBy(*by, "_range").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda count, start: F.col(start) + F.coalesce(F.sum(count).over(higher), F.lit(0))
+    placed = ranged.join(offsets, [*by, "_range"]).withColumns(
+        {"p_above": before("pos", "p_above"), "n_above": before("neg", "n_above")}
+    )
+    # Win shares, less one half: sums of small numbers keep their precision.
+    win = 0.5 - F.try_divide(F.col("n_above") + F.col("neg") / 2, F.col("negatives"))
+    lose = F.try_divide(F.col("p_above") + F.col("pos") / 2, F.col("positives")) - 0.5
+    sums = placed.groupBy(*by, "positives", "negatives").agg(
+        F.sum(F.col("pos") * win).alias("w"),
+        F.sum(F.col("pos") * win * win).alias("w2"),
+        F.sum(F.col("neg") * lose).alias("l"),
+        F.sum(F.col("neg") * lose * lose).alias("l2"),
+    )
+
+    def spread(total: str, squares: str, count: str) -> Column:
+        """Sample variance divided by the number of pairs."""
+        n = F.col(count)
+        left = F.greatest(F.col(squares) - F.try_divide(F.col(total) * F.col(total), n), F.lit(0.0))
+        return F.when(n > 1, F.try_divide(left, (n - 1) * n))
+
+    error = F.sqrt(spread("w", "w2", "positives") + spread("l", "l2", "negatives"))
+    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    return sums.select(
+        *by,
+        "positives",
+        "negatives",
+        F.when(both, F.col("w") / F.col("positives") + 0.5).alias("auc"),
+        F.when(both, error).alias("std_error"),
+    )

@@ -81,17 +81,18 @@ def sanitize_corpus(comments: DataFrame, id_col: str = "id", body: str = "body")
     return sanitize_strings(present, body).drop(body)
 
 
-def training_rows(comments: DataFrame, labels: DataFrame) -> DataFrame:
+def training_rows(comments: DataFrame, labels: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Labeled comments with their terms and two targets; no body filter.
 
-    Columns: id, assignment_id, terms, positive, negative. A comment labeled
-    twice, or stored twice, gives one row per pairing.
+    Columns: id, assignment_id, terms, positive, negative and the comment columns
+    named in ``keep``. A comment labeled twice, or stored twice, gives one row
+    per pairing.
     """
-    left = comments.select("id", "body")
+    left = comments.select("id", "body", *keep)
     right = labels.select("input_id", "assignment_id", "label_code")
     joined = join_labels(left, right)
-    with_t = with_terms(joined.select("id", "assignment_id", "body", *label_targets("label_code")))
-    return with_t.select("id", "assignment_id", "terms", "positive", "negative")
+    with_t = with_terms(joined.select("id", "assignment_id", "body", *keep, *label_targets("label_code")))
+    return with_t.select("id", "assignment_id", "terms", "positive", "negative", *keep)
 
 
 def scoring_rows(comments: DataFrame, marker: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -171,19 +171,25 @@ def tune_sentiment_models(
     vocabulary and both chosen classifiers are saved under ``folder``/model.
     """
     _, vocab, vectorized = prepare_training(spark, comments, labels, folder)
-    rows, models = [], {}
-    for target in M.TARGETS:
+    grid = [(value, M.MAX_ITER) for value in reg_params]
+
+    def one_target(target: str):
         tagged = _write_read(
             split_halves(vectorized, target, seed).select("id", "features", "terms", target, "half"), f"{folder}/{target}"
         )
-        grid = [(value, M.MAX_ITER) for value in reg_params]
         cv = M.cross_validate(tagged.where("half = 'train'").drop("terms"), target, seed=seed, grid=grid)
         test = tagged.where("half = 'test'").select("terms", F.col(target).cast("double").alias("label"))
         auc = roc_auc(M.class_one_probability(test, vocab, cv.model).select("score", "label")).first()["auc"]
-        models[target] = cv.model
-        for value, mean_auc in zip(reg_params, cv.mean_aucs):
-            chosen = value == cv.reg_param
-            rows.append((target, value, mean_auc, chosen, auc if chosen else None))
+        chosen = [value == cv.reg_param for value in reg_params]
+        return cv.model, [
+            (target, value, mean_auc, won, auc if won else None)
+            for value, mean_auc, won in zip(reg_params, cv.mean_aucs, chosen)
+        ]
+
+    with ThreadPoolExecutor(max_workers=len(M.TARGETS)) as pool:
+        results = dict(zip(M.TARGETS, pool.map(one_target, M.TARGETS)))
+    models = {target: model for target, (model, _) in results.items()}
+    rows = [row for _, tried in results.values() for row in tried]
     M.save_model(M.sentiment_pipeline(vocab, models["positive"], models["negative"]), f"{folder}/model")
     return spark.createDataFrame(
         rows, "target string, reg_param double, mean_auc double, chosen boolean, test_auc double"

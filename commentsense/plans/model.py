@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentsense.operators.ranking import first_k_by_hash
-from commentsense.operators.roc import roc_auc
+from commentsense.operators.roc import auc_by
 from commentsense.operators.split import assign_folds
 from commentsense.session import stored
 
@@ -52,7 +53,12 @@ def term_document_counts(training: DataFrame, terms: str = "terms") -> DataFrame
 def fit_vocabulary(
     training: DataFrame, min_df: int = MIN_DF, vocab_size: int = VOCAB_SIZE, terms: str = "terms"
 ) -> DataFrame:
-    """Terms found in at least ``min_df`` rows; the ``vocab_size`` most frequent if more qualify.
+    """Terms found in at least ``min_df`` rows; the ``vocab_size`` most frequent if more qualify."""
+    return most_frequent_terms(term_document_counts(training, terms), min_df, vocab_size)
+
+
+def most_frequent_terms(counts: DataFrame, min_df: int = MIN_DF, vocab_size: int = VOCAB_SIZE) -> DataFrame:
+    """The vocabulary of a table of terms and row counts.
 
     The cut is found from a histogram of row counts (one row per distinct
     count, collected). Terms above the cut are all kept; among terms tied at
@@ -60,7 +66,7 @@ def fit_vocabulary(
     so the vocabulary is reproducible and no task ever merges every
     partition's candidates.
     """
-    counts = stored(term_document_counts(training, terms).where(F.col("rows") >= min_df), "term-counts")
+    counts = stored(counts.where(F.col("rows") >= min_df), "term-counts")
     histogram = sorted(
         ((r["rows"], r["n"]) for r in counts.groupBy("rows").agg(F.count(F.lit(1)).alias("n")).collect()),
         reverse=True,
@@ -121,14 +127,6 @@ class CrossValidated:
     mean_aucs: tuple[float | None, ...] = ()
 
 
-def _exact_auc(scored: DataFrame, label_col: str) -> float | None:
-    """Exact AUC of one fold's validation rows; None when a class is missing."""
-    pairs = scored.select(
-        vector_to_array(F.col("probability"))[1].alias("score"), F.col(label_col).alias("label")
-    )
-    return roc_auc(pairs).collect()[0]["auc"]
-
-
 def cross_validate(
     train: DataFrame,
     label_col: str,
@@ -141,7 +139,8 @@ def cross_validate(
 
     Folds are stratified by label and keep all rows of a comment together (see
     ``assign_folds``). Each fold is scored by a model fitted on the other folds;
-    fold AUCs are exact (ties count one half). The setting with the best mean
+    fold AUCs are exact (ties count one half) and come from one pass over all
+    scores. The setting with the best mean
     AUC, the first of equal ones, is refitted on the whole training half.
     Fits are independent and run as concurrent Spark jobs.
     """
@@ -150,9 +149,12 @@ def cross_validate(
     try:
         # Each concurrent fit gets its own estimator, so no parameter object
         # is shared between threads.
-        def fold_auc(setting: tuple[float, int], fold: int) -> float | None:
-            fitted = classifier(label_col, *setting).fit(data.where(F.col("fold") != fold))
-            return _exact_auc(fitted.transform(data.where(F.col("fold") == fold)), label_col)
+        def fold_scores(place: int, fold: int) -> DataFrame:
+            fitted = classifier(label_col, *grid[place]).fit(data.where(F.col("fold") != fold))
+            scored = fitted.transform(data.where(F.col("fold") == fold))
+            return scored.select(
+                F.lit(place).alias("place"), "fold", vector_to_array("probability")[1].alias("score"), F.col(label_col).alias("label")
+            )
 
         def mean(aucs: list[float | None]) -> float | None:
             known = [a for a in aucs if a is not None]
@@ -161,8 +163,10 @@ def cross_validate(
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             # With one setting the refit need not wait for the folds.
             early = pool.submit(classifier(label_col, *grid[0]).fit, data) if len(grid) == 1 else None
-            tries = [[pool.submit(fold_auc, setting, i) for i in range(folds)] for setting in grid]
-            aucs = [[auc.result() for auc in tried] for tried in tries]
+            tries = [pool.submit(fold_scores, place, i) for place in range(len(grid)) for i in range(folds)]
+            scores = reduce(DataFrame.unionByName, [tried.result() for tried in tries])
+            found = {(r["place"], r["fold"]): r["auc"] for r in auc_by(scores, ["place", "fold"]).collect()}
+            aucs = [[found.get((place, i)) for i in range(folds)] for place in range(len(grid))]
             best = max(range(len(grid)), key=lambda i: (-1.0 if mean(aucs[i]) is None else mean(aucs[i]), -i))
             model = early.result() if early else classifier(label_col, *grid[best]).fit(data)
         return CrossValidated(

@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from commentsense.session import hadoop_list_dirs, hadoop_path_exists
 
 
+def complete_attempts(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of all complete attempts below ``folder``."""
+    runs = [f"{folder}/{name}" for name in hadoop_list_dirs(spark, folder) if name.startswith("run-")]
+    return [run for run in runs if hadoop_path_exists(spark, f"{run}/_SUCCESS")]
+
+
 def complete_attempt(spark: SparkSession, folder: str) -> str | None:
     """Path of the first complete attempt below ``folder``, if any."""
-    for name in hadoop_list_dirs(spark, folder):
-        if name.startswith("run-") and hadoop_path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-            return f"{folder}/{name}"
-    return None
+    return next(iter(complete_attempts(spark, folder)), None)
 
 
 def checkpoint_parquet(

@@ -29,7 +29,6 @@ DUMP_RECORD_SCHEMA = T.StructType(
     ]
 )
 
-_END_OF_LINE = "end-of-line"
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -43,14 +42,20 @@ def _field(v: Column, name: str, dtype: T.DataType) -> Column:
     raise TypeError(f"unsupported field type {dtype!r} for {name}")
 
 
+def record_fields(json_col: str = "_json", schema: T.StructType = DUMP_RECORD_SCHEMA) -> list[Column]:
+    """The schema's fields, taken by name from a parsed line."""
+    return [_field(F.col(json_col), f.name, f.dataType).alias(f.name) for f in schema.fields]
+
+
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``_json`` (the parsed variant) and ``_kind`` ('blank', 'bad' or 'good')."""
     line = F.col(line_col)
-    # The parser stops after the first value. As the first item of an array with a
-    # known second one, a line passes only if nothing else stands on it.
-    framed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_OF_LINE}"]')))
+    # The parser stops after the first value. As the first item of an array whose
+    # second one is the line's own digest, a line passes only if nothing else stands on it.
+    end = F.md5(line)
+    framed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), end, F.lit('"]')))
     parsed = F.variant_get(framed, "$[0]", "variant")
-    alone = F.try_variant_get(framed, "$[1]", "string") == _END_OF_LINE
+    alone = F.try_variant_get(framed, "$[1]", "string") == end
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT") & alone, F.lit(False))
     kind = (
         F.when(line.isNull() | line.rlike(r"^\s*$"), F.lit("blank"))
@@ -69,9 +74,7 @@ def parse_comment_lines(
     """Typed comment rows from the good lines; ``keep`` columns of the line table stay."""
     classified = classify_lines(lines, line_col)
     good = classified.where(F.col("_kind") == "good")
-    v = F.col("_json")
-    fields = [_field(v, f.name, f.dataType).alias(f.name) for f in schema.fields]
-    return good.select(*keep, *fields)
+    return good.select(*keep, *record_fields("_json", schema))
 
 
 def quarantine_lines(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+import statistics
 
 import pytest
 
@@ -76,3 +78,30 @@ def test_few_ranges_same_answer(spark):
     cum_b, _, _ = roc.cumulative_counts(roc.score_counts(df), ranges=64)
     assert sorted(cum_a.collect()) == sorted(cum_b.collect())
     assert (p, n) == (21, 21)
+
+
+def _brute_error(pairs):
+    pos, neg = ([s for s, l in pairs if l == k] for k in (1, 0))
+    beats = lambda p, n: 1.0 if p > n else 0.5 if p == n else 0.0
+    wins = [statistics.fmean(beats(p, n) for n in neg) for p in pos]
+    losses = [statistics.fmean(beats(p, n) for p in pos) for n in neg]
+    return math.sqrt(statistics.variance(wins) / len(pos) + statistics.variance(losses) / len(neg))
+
+
+def test_areas_and_errors_of_many_groups(spark):
+    rnd = random.Random(4)
+    groups = {g: [(round(rnd.random() ** (1 + g), 2), int(rnd.random() < 0.4)) for _ in range(40 * g + 5)] for g in range(1, 6)}
+    groups[7] = [(0.9, 1), (0.4, 1), (0.5, 0), (0.1, 0)]
+    groups[8] = [(0.9, 1), (0.4, 0), (0.5, 0)]
+    groups[9] = [(0.9, 1)]
+    rows = [(g, s, l) for g, pairs in groups.items() for s, l in pairs]
+    df = spark.createDataFrame(rows, "g int, score double, label int")
+    for ranges in (2, 256):
+        got = {r.g: r for r in roc.auc_by(df, ["g"], ranges=ranges).collect()}
+        for g in (1, 2, 3, 4, 5, 7):
+            assert got[g].auc == pytest.approx(_brute_auc(groups[g]), abs=1e-12)
+            assert got[g].std_error == pytest.approx(_brute_error(groups[g]), abs=1e-12)
+        assert (got[7].auc, got[7].std_error) == pytest.approx((0.75, math.sqrt(0.125)))
+        assert got[8].auc == 1.0 and got[8].std_error is None
+        assert (got[9].positives, got[9].negatives, got[9].auc) == (1, 0, None)
+    assert roc.auc_by(df.limit(0), ["g"]).count() == 0

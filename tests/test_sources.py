@@ -30,6 +30,8 @@ LINES = [
     (15, '{"id":"n"},{"id":"o"}'),
     (16, '{"id":"p"}]'),
     (17, '{"id":"q","id":"r"}'),
+    (18, '{"id":"s"},"end-of-line"'),
+    (19, '{"id":"t"},"x"] rubbish'),
 ]
 
 
@@ -47,7 +49,7 @@ def test_json_lines_strict_and_typed(spark):
     assert good[3].score is None and good[3].body == "x"
     assert good[9].body is None
     bad = sorted(r.dump_line_id for r in quarantine_lines(lines).collect())
-    assert bad == [4, 5, 6, 10, 13, 14, 15, 16, 17]
+    assert bad == [4, 5, 6, 10, 13, 14, 15, 16, 17, 18, 19]
 
 
 def test_report_csv_round_trip(spark, tmp_path):
