@@ -42,6 +42,9 @@ SCORED_COLUMNS = (
     "id", "state", "gilded", "time", "title", "comment_score", "story_score", "pos", "neg",
 )
 
+# Strengths of regularization to choose from.
+REG_PARAMS = (0.01, 0.1, 1.0)
+
 
 def _write_read(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)

@@ -1,6 +1,6 @@
-"""Studies of the classifiers: do they hold up over time, and would further features help?
+"""Studies of the classifiers: do they hold up over time, would further features or new models help?
 
-Both fit many small models. The fits run side by side as Spark jobs, their
+Some fit many small models. These fits run side by side as Spark jobs, their
 scores on unseen rows are gathered in one table, and one pass over it gives
 every area under the ROC curve.
 """
@@ -11,6 +11,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 
 from commentsense.functions.keys import epoch_to_date
 from commentsense.operators.joins import join_submissions
+from commentsense.operators.reports import report_groups
 from commentsense.operators.roc import auc_by
 from commentsense.operators.split import half_of
 from commentsense.plans import model as M
-from commentsense.plans.corpus import training_rows
+from commentsense.plans.corpus import scoring_rows, training_rows
 from commentsense.session import stored
 
 FITS_AT_ONCE = 8
@@ -33,7 +35,7 @@ FEATURE_SETS: dict[str, tuple[str, ...]] = {
 }
 
 
-def _unseen_scores(train: DataFrame, test: DataFrame, target: str, **names: object) -> DataFrame:
+def _unseen_scores(train: DataFrame, test: DataFrame, target: str, names: dict[str, str]) -> DataFrame:
     """Fit on one vectorized table, score another: (names..., score, label)."""
     scored = M.train_classifier(train, target).transform(test)
     columns = [F.lit(value).alias(name) for name, value in names.items()]
@@ -81,7 +83,7 @@ def evaluate_over_time(comments: DataFrame, labels: DataFrame) -> DataFrame:
             train, test = (vectors.where(side) for side in (F.col("month") < now["month"], F.col("month") == now["month"]))
             fits += [
                 lambda train=train, test=test, target=target, name=str(now["month"]): _unseen_scores(
-                    train, test, target, target=target, month=name
+                    train, test, target, {"target": target, "month": name}
                 )
                 for target in wanted
             ]
@@ -118,7 +120,7 @@ def score_feature_study(comments: DataFrame, threads: DataFrame, labels: DataFra
         inputs = ["term_features", *FEATURE_SETS[name]]
         vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
         train, test = (vectors.where(F.col(f"{target}_half") == half) for half in ("train", "test"))
-        return _unseen_scores(train, test, target, target=target, features=name)
+        return _unseen_scores(train, test, target, {"target": target, "features": name})
 
     fits = [
         lambda target=target, name=name: fit(target, name)
@@ -137,3 +139,35 @@ def score_feature_study(comments: DataFrame, threads: DataFrame, labels: DataFra
     return rows.sparkSession.createDataFrame(
         table, "target string, features string, train_rows bigint, test_rows bigint, auc double, gain double"
     )
+
+
+def compare_models(comments: DataFrame, threads: DataFrame, current: PipelineModel, new: PipelineModel) -> DataFrame:
+    """How every sentiment report would change with new classifiers.
+
+    One row per target, report and group: comments, current_rate and new_rate
+    (percent flagged), gained and lost (comments that only the new or only the
+    current classifier flags). Both score each comment in the same pass.
+    """
+    scored = M.probabilities(scoring_rows(comments), current).withColumnsRenamed({"p_pos": "now_pos", "p_neg": "now_neg"})
+    scored = M.probabilities(scored, new).drop("terms")
+    limits = {"pos": M.POS_THRESHOLD, "neg": M.NEG_THRESHOLD}
+    now = {f: F.col(f"now_{f}") > limit for f, limit in limits.items()}
+    then = {f: F.col(f"p_{f}") > limit for f, limit in limits.items()}
+    kinds = {"now": lambda f: now[f], "new": lambda f: then[f], "gained": lambda f: then[f] & ~now[f], "lost": lambda f: now[f] & ~then[f]}
+    flags = {f"{f}_{kind}": flag(f) for f in limits for kind, flag in kinds.items()}
+    counted = join_submissions(scored.withColumns(flags).drop("now_pos", "now_neg", "p_pos", "p_neg"), threads)
+    totals = [F.count_if(name).alias(name) for name in flags]
+    groups = report_groups(counted, F.count(F.lit(1)).alias("comments"), *totals, measures=tuple(flags))
+    share = lambda name: 100 * F.col(name) / F.col("comments")
+    targets = [
+        F.struct(
+            F.lit(target).alias("target"),
+            share(f"{f}_now").alias("current_rate"),
+            share(f"{f}_new").alias("new_rate"),
+            F.col(f"{f}_gained").alias("gained"),
+            F.col(f"{f}_lost").alias("lost"),
+        )
+        for target, f in zip(M.TARGETS, limits)
+    ]
+    rows = groups.select("report", "key", "comments", F.inline(F.array(*targets)))
+    return rows.select("target", "report", "key", "comments", "current_rate", "new_rate", "gained", "lost")

@@ -528,7 +528,7 @@ def top_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 def tune_sentiment_models(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated AUC of three regularization strengths per classifier, and the winner's test AUC."""
     comments, labels = _training_inputs(spark, folder)
-    return jobs.tune_sentiment_models(spark, comments, labels, fresh_dir(spark, "tune"), (0.01, 0.1, 1.0))
+    return jobs.tune_sentiment_models(spark, comments, labels, fresh_dir(spark, "tune"), jobs.REG_PARAMS)
 
 
 def threshold_report(spark: SparkSession, folder: str) -> DataFrame:
