@@ -5,7 +5,8 @@ where no match of the split pattern can continue: in front of a space that
 follows a visible character. Every piece is then encoded on its own, which
 gives the same ids as encoding the whole text while the library's regular
 expression only ever sees pieces of bounded size (a single unbroken run of
-visible characters stays whole). Decoding returns raw bytes, so ids that end
+visible characters stays whole). A very long run of white space is found here and
+merged without the expression. Decoding returns raw bytes, so ids that end
 inside a character still round-trip.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 
@@ -28,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECE_CHARS = 1 << 16
 
 _SAFE_CUT = re.compile(r"(?<=\S) ")
+# White space as the library's expression sees it, in runs too long for it.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def rank_file_path(folder: str | None = None) -> str:
@@ -61,6 +65,18 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> list[str]:
     return pieces
 
 
+def encoded_pieces(encoding, text: str) -> Iterator[np.ndarray]:
+    """The ids of a text, piece by piece."""
+    at = 0
+    for run in _LONG_SPACE.finditer(text):
+        # The split pattern leaves the last space before a visible character to what follows.
+        end = run.end() - (run.end() < len(text))
+        yield from (encoding.encode_to_numpy(p, disallowed_special=()) for p in safe_pieces(text[at : run.start()]))
+        yield np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32)
+        at = end
+    yield from (encoding.encode_to_numpy(p, disallowed_special=()) for p in safe_pieces(text[at:]))
+
+
 def _shared_ranks(spark: SparkSession, rank_file: str):
     """The rank file's bytes (under a megabyte) as a broadcast; executors need no local copy."""
     with open(rank_file, "rb") as f:
@@ -87,9 +103,9 @@ def encode(
         rows, ends = [], [0]
         for value in texts:
             size = 0
-            for piece in safe_pieces(value.as_py() or ""):
-                rows.append(encoding.encode_to_numpy(piece, disallowed_special=()))
-                size += len(rows[-1])
+            for piece in encoded_pieces(encoding, value.as_py() or ""):
+                rows.append(piece)
+                size += len(piece)
             ends.append(ends[-1] + size)
         flat = np.concatenate(rows).view(np.int32) if rows else np.zeros(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))

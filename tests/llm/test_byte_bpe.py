@@ -50,6 +50,18 @@ def test_pieces_join_to_the_text_and_encode_alike():
     assert sum((library.encode_ordinary(p) for p in pieces), []) == library.encode_ordinary(text)
 
 
+def test_long_white_space():
+    """Runs that the library encodes itself, and one that is too long for it."""
+    library = _library()
+    ids = lambda text: [i for piece in byte_bpe.encoded_pieces(library, text) for i in piece.tolist()]
+    for run in (" " * 20_000, "\n" * 15_000, " \n\u3000\t" * 4000, "\x1c" * 12_000):
+        for text in (f"one{run}two", f"one{run}", f"{run}!", run, f"a{run}b c{run} d"):
+            assert ids(text) == library.encode_ordinary(text)
+    for space in " \n":
+        text = "one" + space * 3_000_000 + "two"
+        assert library.decode_bytes(ids(text)) == text.encode()
+
+
 def test_empty_table(make_docs):
     ranks = byte_bpe.rank_file_path()
     assert byte_bpe.decode(byte_bpe.encode(make_docs([]), ranks), ranks).collect() == []
