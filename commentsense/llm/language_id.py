@@ -31,21 +31,37 @@ RUN_WORDS = 12
 FEATURES = 1 << 16
 EPOCHS = 12
 BATCH = 64
-MAX_CELLS = 1 << 19
-TEXTS_AT_ONCE = 2000
+MAX_HASHES = 300_000
+KNOWN_WORDS = 250_000
+MAX_CELLS = 1 << 17
+TEXTS_AT_ONCE = 1000
+
+
+class _Hashes(dict):
+    """Feature numbers of short letter groups, which most words share."""
+
+    def __missing__(self, name: str) -> int:
+        if len(self) > MAX_HASHES:
+            self.clear()
+        number = self[name] = crc32(name.encode()) % FEATURES
+        return number
+
+
+_hashes = _Hashes()
 
 
 def word_features(word: bytes) -> list[int]:
     """Hashed features of a word; none if it has no letter."""
-    text = word.decode()
-    core = "".join(c for c in text.lower() if c.isalpha())
+    core = word.decode().lower()
+    if not core.isalpha():
+        core = "".join(filter(str.isalpha, core))
     if not core:
         return []
     framed = f"^{core}$"
-    names = ["w" + core]
-    names += ["p" + core[:n] for n in (1, 2, 3)] + ["s" + core[-n:] for n in (1, 2, 3)]
-    names += [framed[i : i + n] for n in (2, 3) for i in range(len(framed) - n + 1)]
-    return [crc32(name.encode()) % FEATURES for name in names]
+    names = ["p" + core[:1], "p" + core[:2], "p" + core[:3], "s" + core[-1:], "s" + core[-2:], "s" + core[-3:]]
+    names += [framed[i : i + 2] for i in range(len(framed) - 1)]
+    names += [framed[i : i + 3] for i in range(len(framed) - 2)]
+    return [crc32(b"w" + core.encode()) % FEATURES, *map(_hashes.__getitem__, names)]
 
 
 def emissions(weights: np.ndarray, words: list[bytes]) -> np.ndarray:
@@ -215,7 +231,7 @@ def identify(docs: DataFrame, trained: dict, text: str = "text", out: str = "lan
         langs, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         if labels:
             memory = kept_in_worker(
-                name, lambda: WordMemory(lambda words: _packed(model["weights"], words), 400_000)
+                name, lambda: WordMemory(lambda words: _packed(model["weights"], words), KNOWN_WORDS)
             )
             for at in range(0, len(texts), TEXTS_AT_ONCE):
                 split = [value.split() for value in utf8_values(texts[at : at + TEXTS_AT_ONCE])]

@@ -32,7 +32,7 @@ WINDOW = 2048
 END_ID = 1
 MAX_OPEN_WINDOWS = 2048
 ID_BYTES = 4
-MAX_KNOWN = 500_000
+MAX_KNOWN = 300_000
 CLOSING_MARKS = b"!#$%&*,.:;?"
 
 
@@ -55,6 +55,8 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        # Their strings in a text are ordinary text.
+        self._tokenizer.encode_special_tokens = True
         self._parts = WordMemory(self._encode_parts, MAX_KNOWN)
         self._memory = WordMemory(self._encode_words, MAX_KNOWN)
 

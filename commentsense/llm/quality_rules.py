@@ -1,7 +1,7 @@
 """Line-first cleaning of documents.
 
 Every line is judged on its own (symbol noise, navigation bars, shouting,
-boilerplate, repeats of an earlier line). Failing lines are removed, and a
+boilerplate, menu entries, repeats of an earlier line). Failing lines are removed, and a
 document that loses too much of its text this way is rejected. Beside that
 verdict stand a few plain per-document counts with fixed limits of their own.
 """
@@ -41,7 +41,9 @@ BOILERPLATE_MAX_WORDS = 20
 
 _SYMBOL = re.compile("[" + re.escape(SYMBOLS) + "]")
 _BAR = re.compile(r"(?:^|\s)[|>»•·/](?=\s|$)")
-_BOILERPLATE = re.compile("|".join(map(re.escape, BOILERPLATE)))
+_BOILERPLATE = re.compile(rf"\b(?:{'|'.join(map(re.escape, BOILERPLATE))})\b")
+# The last visible character of a line that closes a sentence, a quotation or a list entry.
+_CLOSED = re.compile(r"[.!?:;,…。！？\"'”’»)\]]\s*$")
 
 RESULT = T.StructType(
     [
@@ -79,7 +81,8 @@ def line_fault(line: str, words: list[str]) -> str | None:
     ``symbols``: every third word carries a markup symbol. ``navigation``:
     separators stand between the words. ``shouting``: five or more words,
     nearly all letters capitals, and exclamation marks. ``boilerplate``: a
-    short line with a phrase of site furniture.
+    short line with a phrase of site furniture. ``menu``: two or more words,
+    most with a capital first letter, and no closing mark at the end.
     """
     bars = len(_BAR.findall(line))
     if bars >= 3 and 5 * bars >= len(words):
@@ -90,6 +93,8 @@ def line_fault(line: str, words: list[str]) -> str | None:
         return "shouting"
     if len(words) <= BOILERPLATE_MAX_WORDS and _BOILERPLATE.search(line.lower()):
         return "boilerplate"
+    if len(words) >= 2 and not _CLOSED.search(line) and 2 * sum(w[0].isupper() for w in words) > len(words):
+        return "menu"
     return None
 
 

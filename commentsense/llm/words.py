@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -31,18 +32,25 @@ def text_blocks(text: bytes, size: int = 1 << 22) -> Iterator[bytes]:
 
 
 class WordMemory:
-    """A dictionary of words whose values are computed in bulk when first needed."""
+    """A dictionary of words whose values are computed in bulk when first needed.
+
+    When it is full, words that were only needed once are forgotten.
+    """
 
     def __init__(self, compute: Callable[[list[bytes]], Iterable], limit: int = MAX_KNOWN_WORDS):
         self._compute, self._limit = compute, limit
         self._known: dict[bytes, object] = {}
+        self._again: set[bytes] = set()
 
     def learn(self, texts: list[list[bytes]]) -> dict[bytes, object]:
         """The memory, complete for the words of ``texts`` until the next call."""
         if len(self._known) > self._limit:
-            self._known.clear()
+            again = self._again if len(self._again) < self._limit // 2 else ()
+            self._known, self._again = {word: self._known[word] for word in again}, set()
         known = self._known
-        new = list(set().union(*texts).difference(known))
+        words = set().union(*texts)
+        new = list(words.difference(known))
+        self._again.update(words.difference(new))
         if new:
             known.update(zip(new, self._compute(new)))
         return known
@@ -55,5 +63,7 @@ def kept_in_worker(name: str, build: Callable[[], object]) -> object:
     """
     if name not in _kept:
         _kept.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
         _kept[name] = build()
     return _kept[name]

@@ -18,6 +18,7 @@ TEXTS = [None, "", " ", "It's Ended!!! x1. Ünd, ÜND? ΣΑΣ. e\u0301. a\u0301
 def test_pieces_rebuild_the_ids_and_fill_windows(make_docs):
     path = packing.tokenizer_path()
     whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
     docs = make_docs(TEXTS + TEXTS, ids="clash", start=1)
     pieces, windows = defaultdict(dict), defaultdict(dict)
     for row in packing.pack(docs, path, window=256).collect():

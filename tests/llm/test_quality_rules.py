@@ -38,6 +38,15 @@ def test_navigation_bars_with_any_separator():
         assert Q.judge(f"{GOOD}\n{line}")["clean_text"] == GOOD
 
 
+def test_phrases_are_whole_words_and_menus_have_no_closing_mark():
+    fault = lambda line: Q.line_fault(line, line.split())
+    for line in ("The dialog in the film", "We design upgrades", "Her blog in French", "Der Hund und die Katze schlafen"):
+        assert fault(line) is None
+    assert fault("Please log in to continue.") == fault("Sign up now") == "boilerplate"
+    assert fault("Home Products About Us Contact") == "menu"
+    assert fault("Anna Maria Schmidt.") is None
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(3)
     for _ in range(300):
