@@ -31,8 +31,8 @@ RUN_WORDS = 12
 FEATURES = 1 << 16
 EPOCHS = 12
 BATCH = 64
-MAX_HASHES = 300_000
-KNOWN_WORDS = 250_000
+MAX_HASHES = 50_000
+KNOWN_WORDS = 150_000
 MAX_CELLS = 1 << 17
 TEXTS_AT_ONCE = 1000
 

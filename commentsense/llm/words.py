@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 
-MAX_KNOWN_WORDS = 800_000
+MAX_KNOWN_WORDS = 250_000
 
 _kept: dict[str, object] = {}
 
