@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import gc
+import threading
+import time
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 
 MAX_KNOWN_WORDS = 250_000
 
+IDLE_SECONDS = 5.0
+
 _kept: dict[str, object] = {}
+_watch: threading.Thread | None = None
 
 
 def utf8_values(texts: pa.Array) -> list[bytes]:
@@ -56,14 +61,35 @@ class WordMemory:
         return known
 
 
+def _release() -> None:
+    _kept.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
+def _release_when_idle() -> None:
+    """Free the kept object once this worker has had nothing to do for a while."""
+    busy = time.process_time()
+    while _kept:
+        time.sleep(IDLE_SECONDS)
+        now = time.process_time()
+        if now - busy < IDLE_SECONDS / 100:
+            _release()
+        busy = now
+
+
 def kept_in_worker(name: str, build: Callable[[], object]) -> object:
     """``build()``, kept for later tasks in the same Python worker under a unique name.
 
-    Only the latest object is kept, so a worker that serves many jobs stays small.
+    Only the latest object is kept, and only while there is work: Spark leaves
+    workers waiting after a job, next to those of the following one.
     """
-    if name not in _kept:
-        _kept.clear()
-        gc.collect()
-        pa.default_memory_pool().release_unused()
-        _kept[name] = build()
-    return _kept[name]
+    global _watch
+    kept = _kept.get(name)
+    if kept is None:
+        _release()
+        kept = _kept[name] = build()
+        if _watch is None or not _watch.is_alive():
+            _watch = threading.Thread(target=_release_when_idle, daemon=True)
+            _watch.start()
+    return kept

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+
+from commentsense.llm import words
 from commentsense.llm.words import WordMemory, text_blocks
 
 
@@ -21,3 +24,15 @@ def test_blocks_join_to_the_text():
     assert b"".join(blocks) == text and len(blocks) > 5
     assert [w for block in blocks for w in block.split()] == text.split()
     assert list(text_blocks(b"")) == []
+
+
+def test_an_idle_worker_lets_go(monkeypatch):
+    monkeypatch.setattr(words, "IDLE_SECONDS", 0.2)
+    monkeypatch.setattr(words, "_kept", {})
+    monkeypatch.setattr(words, "_watch", None)
+    built = []
+    build = lambda: built.append(1) or [len(built)]
+    assert words.kept_in_worker("a", build) is words.kept_in_worker("a", build)
+    assert words.kept_in_worker("b", build) == [2] and list(words._kept) == ["b"]
+    time.sleep(1.5)
+    assert words._kept == {} and words.kept_in_worker("b", build) == [3]
