@@ -8,8 +8,9 @@ distribution, built from the pooled counts, so what neither class can tell apart
 cancels out of the comparison.
 
 The log-likelihoods are compared per passage of ``PASSAGE_WORDS`` words and
-divided by its length. A document takes the ratio of its most toxic passage, so
-length does not dilute an insult. Labelled documents that the models have not
+divided by its number of letters, so a long expression counts no more than a
+short one. A document takes the ratio of its most toxic passage, so length does
+not dilute an insult. Labelled documents that the models have not
 seen turn ratios into probabilities.
 """
 
@@ -29,7 +30,7 @@ from commentsense.llm.words import WordMemory, kept_in_worker, utf8_values
 
 TRAINING_DOCUMENTS = 8000
 CALIBRATION_SHARE = 5
-PASSAGE_WORDS = 1
+PASSAGE_WORDS = 2
 
 ORDER = 6
 DISCOUNT = 0.75
@@ -110,12 +111,16 @@ def word_ratios(model: dict[str, np.ndarray], words: list[bytes]) -> np.ndarray:
     return np.bincount(owner, values, len(words))
 
 
-def passage_ratio(ratios: np.ndarray, size: int = PASSAGE_WORDS) -> float:
-    """Highest mean ratio of ``size`` words in a row; 0 for no words."""
-    if len(ratios) <= size:
-        return float(ratios.mean()) if len(ratios) else 0.0
-    sums = np.concatenate(([0.0], np.cumsum(ratios)))
-    return float((sums[size:] - sums[:-size]).max() / size)
+def passage_ratio(ratios: np.ndarray, letters: np.ndarray, size: int = PASSAGE_WORDS) -> float:
+    """Highest ratio per letter of ``size`` words in a row (of all, if fewer); 0 for no words.
+
+    ``ratios`` and ``letters`` have one entry per word.
+    """
+    size = min(size, len(ratios))
+    if not size:
+        return 0.0
+    sums, lengths = (np.concatenate(([0.0], np.cumsum(x))) for x in (ratios, letters))
+    return float(((sums[size:] - sums[:-size]) / (lengths[size:] - lengths[:-size])).max())
 
 
 def calibrate(ratios: np.ndarray, labels: np.ndarray, steps: int = 100) -> tuple[float, float]:
@@ -163,7 +168,9 @@ def _ratio_column(docs: DataFrame, text: str, model: dict[str, np.ndarray]):
             known = memory.learn(split)
             for words in split:
                 ratios = np.fromiter(map(known.__getitem__, words), np.float64, len(words))
-                out.append(passage_ratio(ratios))
+                # The end of a word is predicted like a letter.
+                letters = np.fromiter(map(len, words), np.float64, len(words)) + 1
+                out.append(passage_ratio(ratios, letters))
         return pa.array(out, pa.float64())
 
     return ratio(F.col(text))

@@ -32,6 +32,14 @@ def test_equal_classes_cannot_be_told_apart():
     assert np.allclose(T.word_ratios(model, [b"one", b"twofold", b"zzz", b"three"]), 0)
 
 
+def test_passages_are_compared_by_their_ratio_per_letter():
+    ratios, letters = np.array([4.0, -1.0, 3.0, 3.0]), np.array([2.0, 8.0, 3.0, 2.0])
+    assert T.passage_ratio(ratios, letters, 1) == 2.0
+    assert T.passage_ratio(ratios, letters, 2) == 6 / 5
+    assert T.passage_ratio(ratios, letters, 9) == 9 / 15
+    assert T.passage_ratio(ratios[:0], letters[:0]) == 0.0
+
+
 def _labelled(spark, n, seed):
     rng = random.Random(seed)
     plain = ["".join(rng.choice("etaoinsr") for _ in range(rng.randrange(2, 9))) for _ in range(300)]
