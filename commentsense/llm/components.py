@@ -11,7 +11,8 @@ from commentsense.llm.common import stored
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang every larger neighbour of a node on the smallest node around it."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+    # A plain table, so that Spark can split the partition of a node with very many links.
+    least = stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least")), "least-neighbours")
     return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
 
 

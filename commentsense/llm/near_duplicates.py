@@ -1,10 +1,11 @@
 """SimHash near-duplicates through an inverted index on byte positions.
 
 Two 64-bit fingerprints that differ in at most ``r`` bits have at least
-``8 - r`` equal bytes at equal positions. The index therefore lists every
-fingerprint under each set of that many (position, byte) entries; fingerprints
-that never meet in a list have too few matches and are never compared. Pairs
-that meet have reached the guaranteed count and are verified bit by bit.
+``8 - r`` equal bytes at equal positions. The index lists every fingerprint under
+each set of one entry (position, byte) fewer than that, since lists of single
+entries would each hold a large share of all fingerprints. For each pair that
+meets in a list, the equal bytes are tallied; pairs that reach the guaranteed
+count are verified bit by bit.
 
 Equal fingerprints are merged before indexing, and a list returns links that
 join up its groups instead of all pairs, so a large group of copies costs no
@@ -72,12 +73,27 @@ def fingerprints(
 
 
 def _masks(distance: int) -> list[int]:
-    """One mask per set of byte positions that a near pair may have in common."""
-    sets = combinations(range(8), 8 - distance)
+    """One mask per set of byte positions under which fingerprints are listed."""
+    sets = combinations(range(8), max(1, 7 - distance))
     masks = [sum(0xFF << (8 * p) for p in positions) for positions in sets]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def shared_bytes(differing: np.ndarray) -> np.ndarray:
+    """Number of equal bytes of each pair, from the exclusive or of its two values."""
+    low = np.uint64(0x7F7F7F7F7F7F7F7F)
+    # Every byte that is not zero gets its highest bit set.
+    return 8 - np.bitwise_count((((differing & low) + low) | differing) & ~low)
+
+
+def near_pairs(a: np.ndarray, b: np.ndarray, distance: int) -> np.ndarray:
+    """Whether values share the guaranteed number of bytes and differ in ``distance`` bits at most."""
+    differing = a ^ b
+    near = shared_bytes(differing) >= 8 - distance
+    near[near] = np.bitwise_count(differing[near]) <= distance
+    return near
+
+
 def spanning_links(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """Index pairs within ``distance`` bits that join up each group of near values."""
     links, left = [], np.arange(len(values))
@@ -88,7 +104,7 @@ def spanning_links(values: np.ndarray, distance: int) -> list[tuple[int, int]]:
             step = max(1, SEARCH_BLOCK // len(left))
             for at in range(0, len(front), step):
                 some = front[at : at + step]
-                near = np.bitwise_count(values[some][:, None] ^ values[left][None, :]) <= distance
+                near = near_pairs(values[some][:, None], values[left][None, :], distance)
                 hit = near.any(axis=0)
                 links.extend(zip(some[near[:, hit].argmax(axis=0)].tolist(), left[hit].tolist()))
                 found.append(left[hit])
@@ -110,7 +126,7 @@ def _listed_links(
     links = []
     for gap in range(1, min(int(sizes.max()), SHORT_LIST)):
         at = np.flatnonzero((list_of[gap:] == list_of[:-gap]) & short[gap:])
-        at = at[np.bitwise_count(values[at] ^ values[at + gap]) <= distance]
+        at = at[near_pairs(values[at], values[at + gap], distance)]
         links.append(np.stack([nodes[at], nodes[at + gap]], axis=1))
     for start, size in zip(starts[sizes > SHORT_LIST], sizes[sizes > SHORT_LIST]):
         pairs = np.array(spanning_links(values[start : start + size], distance), np.int64).reshape(-1, 2)

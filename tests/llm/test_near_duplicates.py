@@ -48,6 +48,14 @@ def test_fingerprints_and_groups_equal_brute_force(make_docs):
     assert len({c for _, c in got.values()}) < len(texts) - 10
 
 
+def test_equal_bytes_are_tallied_by_position():
+    rng = random.Random(4)
+    pairs = [(a := rng.getrandbits(64), a ^ sum(rng.choice([0, 0, 1, 128, 255]) << (8 * p) for p in range(8))) for _ in range(500)]
+    a, b = (np.array(side, np.uint64) for side in zip(*pairs))
+    expected = [sum(x == y for x, y in zip(p.to_bytes(8), q.to_bytes(8))) for p, q in pairs]
+    assert N.shared_bytes(a ^ b).tolist() == expected
+
+
 @pytest.mark.parametrize("crowd", [5, 90])
 def test_links_join_every_near_pair(spark, crowd):
     rng = random.Random(crowd)
