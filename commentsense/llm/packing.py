@@ -7,15 +7,16 @@ with an entry per level, so choosing costs the same however much was packed
 before. Each Spark partition packs its own documents.
 
 Sizes that do not add up to whole windows would leave ever more windows open.
-So when too many are open, and at the end of a partition, the open windows are
-emptied into one stream and refilled without gaps, cutting documents at window
-ends. The last rest goes to shorter windows whose lengths are powers of two.
+So when too many are open, and at the end of a partition, the fullest ones are
+topped up from the emptiest, cutting documents at window ends; the others stay as
+placed. The last rest goes to shorter windows whose lengths are powers of two.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from struct import pack as pack_ids
 from unicodedata import normalize
@@ -146,29 +147,58 @@ class WindowPacker:
         self.next += 1
 
     def refill(self, last: bool = False) -> None:
-        """Empty the open windows and fill new ones without gaps; the rest stays open.
+        """Top up the fullest open windows from the emptiest until half of the limit stay open.
 
-        The ``last`` time, the rest goes to windows of power-of-two lengths.
+        The ``last`` time, one stays open and is divided into windows of power-of-two lengths.
         """
-        pieces = [p for level in reversed(self.open) for window in level for p in window]
+        windows = deque((level, w) for level in range(self.size - 1, 0, -1) for w in self.open[level])
+        keep = 1 if last else max(1, self.max_open // 2)
+        while len(windows) > keep:
+            level, window = windows.popleft()
+            while level < self.size and windows:
+                low, source = windows.pop()
+                head, rest = _cut(source.pop(), self.size - level)
+                window.append(head)
+                taken = len(head[2]) // ID_BYTES
+                level, low = level + taken, low - taken
+                if rest:
+                    source.append(rest)
+                if low:
+                    windows.append((low, source))
+            if level == self.size:
+                self._finish(window)
+            else:
+                windows.append((level, window))
+        if last and windows:
+            self._divide(*windows.pop())
         self.open = [[] for _ in range(self.size)]
         self.levels[:] = 0
-        self.n_open = 0
-        left = sum(len(p[2]) for p in pieces) // ID_BYTES
-        length = lambda: self.size if left >= self.size or not last else 1 << max(left.bit_length() - 1, 0)
-        room, window = length(), []
-        for key, start, ids, total in pieces:
-            while ids:
-                part, ids = ids[: room * ID_BYTES], ids[room * ID_BYTES :]
-                taken = len(part) // ID_BYTES
-                window.append((key, start, part, total))
-                start, room, left = start + taken, room - taken, left - taken
-                if not room:
-                    self._finish(window)
-                    room, window = length(), []
-        if window:
-            self.open[self.size - room].append(window)
-            self.levels[self.size - room] = self.n_open = 1
+        self.n_open = len(windows)
+        for level, window in windows:
+            self.open[level].append(window)
+            self.levels[level] += 1
+
+    def _divide(self, level: int, pieces: list[tuple]) -> None:
+        """Lay the pieces of one window out in windows of power-of-two lengths."""
+        pieces = pieces[::-1]
+        while level:
+            room = 1 << (level.bit_length() - 1)
+            level -= room
+            window = []
+            while room:
+                head, rest = _cut(pieces.pop(), room)
+                window.append(head)
+                room -= len(head[2]) // ID_BYTES
+                if rest:
+                    pieces.append(rest)
+            self._finish(window)
+
+
+def _cut(piece: tuple, room: int) -> tuple[tuple, tuple | None]:
+    """The first ``room`` ids of a piece, and what is left of it."""
+    key, start, ids, total = piece
+    head, rest = ids[: room * ID_BYTES], ids[room * ID_BYTES :]
+    return (key, start, head, total), (key, start + room, rest, total) if rest else None
 
 
 PIECES = "start long, ids binary, doc_tokens long, sequence_id long, offset long"

@@ -64,5 +64,16 @@ def test_documents_of_an_awkward_size_keep_few_windows_open():
     assert len({p[4] for p in packer.done}) < 700  # 1000 if no document were cut
 
 
+def test_topping_up_leaves_the_fuller_windows_as_placed():
+    packer = packing.WindowPacker(100)
+    for key, size in enumerate([90] * 9 + [60]):
+        packer.add(key, b"abcd" * size)
+    packer.refill(last=True)
+    # Nine windows hold 90 ids each; only the document of 60 ids is cut to fill six of them up,
+    # and one of 90 fills the other two and leaves 70.
+    whole = [p[0] for p in packer.done if len(p[2]) == 90 * packing.ID_BYTES]
+    assert len(whole) == 8 and {p[0] for p in packer.done if p[1]} <= {8, 9}
+
+
 def test_empty_table(make_docs):
     assert packing.pack(make_docs([]), packing.tokenizer_path()).collect() == []
