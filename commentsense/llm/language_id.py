@@ -159,9 +159,12 @@ def fit(texts: list[list[bytes]], labels: list[int], n_labels: int, seed: int =
 
 
 def profiles(rows: list[np.ndarray], moves: np.ndarray) -> np.ndarray:
-    """Mean label probabilities over the lettered words of each text; zeros without any."""
+    """Mean label probabilities over the lettered words of each text; zeros without any.
+
+    The last column is the mean probability of each word's likeliest label.
+    """
     k = len(moves)
-    out = np.zeros((len(rows), k))
+    out = np.zeros((len(rows), k + 1))
     lengths = np.array([len(r) for r in rows])
     order = np.argsort(-lengths, kind="stable")
     order = order[lengths[order] > 0]
@@ -175,7 +178,9 @@ def profiles(rows: list[np.ndarray], moves: np.ndarray) -> np.ndarray:
             cells[: lengths[i], column] = rows[i]
         marginal, _ = forward_backward(cells[:, :, :k], lengths[group], moves)
         lettered = cells[:, :, k]
-        out[group] = (marginal * lettered[:, :, None]).sum(0) / np.maximum(lettered.sum(0), 1)[:, None]
+        n_lettered = np.maximum(lettered.sum(0), 1)
+        out[group, :k] = (marginal * lettered[:, :, None]).sum(0) / n_lettered[:, None]
+        out[group, k] = (marginal.max(2) * lettered).sum(0) / n_lettered
     return out
 
 
@@ -216,19 +221,20 @@ def train(
 
 
 def identify(docs: DataFrame, trained: dict, text: str = "text", out: str = "language") -> DataFrame:
-    """Add a struct ``out`` with ``lang`` and ``score`` (0 to 1) of each whole text.
+    """Add a struct ``out`` with ``lang``, ``score`` and ``certainty`` (0 to 1) of each whole text.
 
-    ``score`` is the share of words in that language. Texts that are null or
-    have no letters are ``und`` with score 0, as is every text if nothing was
-    learned. A column already named ``out`` is replaced; all others stay.
+    ``score`` is the share of words in that language; ``certainty`` is how sure
+    the labels of the words are, whatever languages they name. Texts that are
+    null or have no letters are ``und`` with zeros, as is every text if nothing
+    was learned. A column already named ``out`` is replaced; all others stay.
     """
     shared, name = docs.sparkSession.sparkContext.broadcast(trained), uuid.uuid4().hex
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, certainty double")
     def identified(texts: pa.Array) -> pa.Array:
         model = shared.value
         labels = model["labels"]
-        langs, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+        langs, scores, sure = [UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
         if labels:
             memory = kept_in_worker(
                 name, lambda: WordMemory(lambda words: _packed(model["weights"], words), KNOWN_WORDS)
@@ -240,8 +246,10 @@ def identify(docs: DataFrame, trained: dict, text: str = "text", out: str = "lan
                 rows = [np.frombuffer(row, np.float32).reshape(-1, len(labels) + 1) for row in flat]
                 for i, profile in enumerate(profiles(rows, model["moves"]), at):
                     if profile.any():
-                        best = int(profile.argmax())
+                        best = int(profile[:-1].argmax())
                         langs[i], scores[i] = labels[best], min(1.0, float(profile[best]))
-        return pa.StructArray.from_arrays([pa.array(langs), pa.array(scores)], ["lang", "score"])
+                        sure[i] = min(1.0, float(profile[-1]))
+        columns = [pa.array(langs), pa.array(scores), pa.array(sure)]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "certainty"])
 
     return docs.withColumn(out, identified(F.col(text)))
