@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from commentsense.llm import language_id, near_duplicates, packing, repeated_passages, toxicity
 from commentsense.llm.common import read_documents, stored
 
-# A text is rejected if its main language has fewer than this share of its words.
-MIN_LANGUAGE_SHARE = 0.5
+# A text is rejected if its words' languages are less sure than this on average.
+MIN_LANGUAGE_CERTAINTY = 0.5
 MAX_TOXICITY = 0.5
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without letters and texts that no language has the better part of."""
+    """Drop texts without letters and texts whose words belong to no known language for sure.
+
+    Texts that mix languages stay.
+    """
     found = language_id.identify(docs, language_id.train(docs), out="_language")
-    kept = (F.col("_language.lang") != language_id.UNKNOWN) & (F.col("_language.score") >= MIN_LANGUAGE_SHARE)
+    kept = (F.col("_language.lang") != language_id.UNKNOWN) & (F.col("_language.certainty") >= MIN_LANGUAGE_CERTAINTY)
     return found.where(kept).drop("_language")
 
 
