@@ -134,8 +134,8 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     In the copy, the last half of the characters gives way to the beginning of
     the next document by id. ``near_next`` is the likeness to that document
-    itself. ``n_near`` counts the documents within the search radius, for every
-    id divisible by 50.
+    itself. For every id divisible by 50, ``n_near`` counts the documents within
+    the search radius and ``near_fingerprints`` names them by their fingerprints.
     """
     docs = read_documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pairs = with_next(docs, "doc_id", "text", "next_id", "next_text")
@@ -155,7 +155,7 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     copies = prints.where("version = 1").select("doc_id", F.col("print").alias("edited_print"))
     following = own.select(F.col("doc_id").alias("next_id"), F.col("print").alias("next_print"))
     near = fingerprints.count_near(own, own.where("doc_id % 50 = 0"))
-    counted = own.where("doc_id % 50 = 0").select("doc_id", "print").join(near, "print").select("doc_id", "n_near")
+    counted = own.where("doc_id % 50 = 0").select("doc_id", "print").join(near, "print").drop("print")
     rows = own.join(copies, "doc_id").join(following, "next_id").join(counted, "doc_id", "left")
     return rows.select(
         "doc_id",
@@ -166,6 +166,7 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
         fingerprints.likeness("print", "edited_print").alias("near_edited"),
         fingerprints.likeness("print", "next_print").alias("near_next"),
         "n_near",
+        F.col("near").alias("near_fingerprints"),
     )
 
 

@@ -103,11 +103,12 @@ def _blocks(value: str, radius: int) -> Column:
     )
 
 
-def count_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Rows (``print``, ``n_near``): how many fingerprints lie within ``radius`` of each query.
+def find_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Rows (``print``, ``found``, ``n``): each distinct fingerprint within ``radius`` of a query.
 
-    Both inputs have a ``print`` column. Repeated fingerprints count as often
-    as they occur in ``prints`` but are searched once, the query's own included.
+    Both inputs have a ``print`` column. ``n`` is how often the found one occurs
+    in ``prints``; join it back on the fingerprint to name the documents. Repeated
+    fingerprints are searched once, and a query finds its own.
     """
     if not 0 <= radius < 32:
         raise ValueError("radius must be from 0 to 31")
@@ -126,4 +127,15 @@ def count_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> D
     agree = F.zip_with("_query_blocks", "_other_blocks", lambda a, b: a == b)
     first = F.array_position(agree, True) == F.col("_table") + 1
     near = met.where((distance("_query", "_other") <= radius) & first)
-    return near.groupBy(F.col("_query").alias("print")).agg(F.sum("_n").alias("n_near"))
+    return near.select(F.col("_query").alias("print"), F.col("_other").alias("found"), F.col("_n").alias("n"))
+
+
+def count_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Rows (``print``, ``n_near``, ``near``) for each query of ``find_near``.
+
+    ``n_near`` counts all fingerprints found, repeats included. ``near`` lists the
+    distinct ones in ascending order as hexadecimal text; the radius bounds their number.
+    """
+    return find_near(prints, queries, radius).groupBy("print").agg(
+        F.sum("n").alias("n_near"), F.array_sort(F.collect_list(as_hex("found"))).alias("near")
+    )
