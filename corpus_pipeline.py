@@ -53,7 +53,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
         F.replace(F.make_valid_utf8(F.col("_result.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     )
     changed = cleaned.withColumns({"text": text, "n_chars": F.length(text).cast("long")})
-    return changed.where(F.length(F.trim("text")) > 0).select(*docs.columns)
+    return changed.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
