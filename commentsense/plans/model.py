@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from commentsense.operators.ranking import first_k_by_hash
 from commentsense.operators.roc import auc_by
 from commentsense.operators.split import assign_folds
-from commentsense.session import stored
+from commentsense.session import fresh_dir, input_files, stored
 
 MIN_DF = 5
 VOCAB_SIZE = 1 << 18
@@ -39,6 +39,9 @@ FOLDS = 5
 POS_THRESHOLD = 0.2
 NEG_THRESHOLD = 0.25
 
+# Stored bytes of training rows that one task of a fit reads.
+FIT_PART_BYTES = 32 << 20
+
 TARGETS = ("positive", "negative")
 THRESHOLDS = {"positive": POS_THRESHOLD, "negative": NEG_THRESHOLD}
 _SHORT = {"positive": "pos", "negative": "neg"}
@@ -116,6 +119,19 @@ def train_classifier(train: DataFrame, label_col: str) -> LogisticRegressionMode
     return classifier(label_col).fit(data)
 
 
+def _stored_for_fits(rows: DataFrame) -> DataFrame:
+    """Training rows written once and read back in few large partitions.
+
+    In every iteration of a fit each partition sends a gradient as long as the
+    vocabulary. With partitions of a fixed size, these stay in proportion to the
+    rows, however many partitions the rows were shuffled into.
+    """
+    spark, path = rows.sparkSession, fresh_dir(rows.sparkSession, "folds")
+    rows.write.parquet(path)
+    size = sum(length for _, length, _ in input_files(spark, path))
+    return spark.read.schema(rows.schema).parquet(path).coalesce(max(1, -(-size // FIT_PART_BYTES)))
+
+
 @dataclass
 class CrossValidated:
     model: LogisticRegressionModel
@@ -145,7 +161,7 @@ def cross_validate(
     Fits are independent and run as concurrent Spark jobs.
     """
     data = train.withColumn(label_col, F.col(label_col).cast("double"))
-    data = assign_folds(data, label_col, folds=folds, seed=seed).persist()
+    data = _stored_for_fits(assign_folds(data, label_col, folds=folds, seed=seed)).persist()
     try:
         # Each concurrent fit gets its own estimator, so no parameter object
         # is shared between threads.

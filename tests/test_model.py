@@ -47,6 +47,24 @@ def _separable(spark, n=60):
     return spark.createDataFrame(rows, "id string, assignment_id string, terms array<string>, positive int, negative int")
 
 
+def test_small_training_tables_are_fitted_in_one_partition(spark, monkeypatch):
+    """However finely the rows were dealt, each iteration of a fit sends one gradient."""
+    vec = M.vocabulary_model(M.fit_vocabulary(_separable(spark), min_df=1)).transform(_separable(spark)).repartition(40)
+    made, partitions = M.classifier, []
+
+    class Recording:
+        def __init__(self, *settings):
+            self.made = made(*settings)
+
+        def fit(self, data):
+            partitions.append(data.rdd.getNumPartitions())
+            return self.made.fit(data)
+
+    monkeypatch.setattr(M, "classifier", Recording)
+    assert M.cross_validate(vec, "positive").mean_auc == pytest.approx(1.0)
+    assert partitions == [1] * 6
+
+
 def test_separable_data_gives_auc_one_and_sigmoid_law(spark):
     df = _separable(spark)
     vocab = M.vocabulary_model(M.fit_vocabulary(df, min_df=1))
