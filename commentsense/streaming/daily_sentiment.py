@@ -69,7 +69,8 @@ def stream_daily_sentiment(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = f"{out_path}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        _rates(batch).coalesce(1).write.mode("errorifexists").parquet(target)
+        # A shuffle of its own, so that one task writes the days but all tasks update the state.
+        _rates(batch).repartition(1).write.mode("errorifexists").parquet(target)
 
     query = (
         daily.writeStream.outputMode("complete")

@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commentsense.plans import model as M
 from commentsense.plans.jobs import score_comments
-from commentsense.session import stream_source_path
+from commentsense.session import files_per_batch, stream_source_path
 from commentsense.sources.tables import COMMENT_COLUMNS, COMMENT_SCHEMA
 
 
-def read_comment_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def read_comment_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Comments as a stream in stored (arrival) order, with the declared schema."""
     return (
         spark.readStream.schema(COMMENT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFilesPerTrigger", files_per_trigger or files_per_batch(spark, path))
         .parquet(stream_source_path(spark, path))
         .select(*COMMENT_COLUMNS)
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from commentsense.plans import table_jobs as Q
 from commentsense.sources.tables import COMMENT_SCHEMA, read_comments, read_dump_lines
 from commentsense.streaming.daily_sentiment import daily_aggregate, stream_daily_sentiment
+from commentsense.streaming.score_comments import read_comment_stream
 from commentsense.streaming.tokenize_dump import read_line_stream, stream_tokenize_dump
 
 
@@ -92,3 +94,14 @@ def test_score_stream_equals_batch_and_resumes(spark, sf001, tmp_path):
     batch = jobs.score_comments(comments, threads, M.load_model(model_path))
     assert 0 < first < result.count()
     assert sorted(result.collect()) == sorted(batch.collect())
+
+
+@pytest.mark.parametrize(("read", "schema"), [(read_comment_stream, COMMENT_SCHEMA)])
+def test_a_long_backlog_takes_few_batches_and_no_row_is_lost(spark, tmp_path, read, schema):
+    folder, sizes = str(tmp_path / "source"), []
+    name = schema[0].name
+    rows = spark.range(20, numPartitions=20).select(F.col("id").cast(schema[0].dataType).alias(name))
+    rows.select(*[F.col(name) if f.name == name else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).write.parquet(folder)
+    query = read(spark, folder).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    query.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start().awaitTermination()
+    assert sum(sizes) == 20 and 1 < len(sizes) <= 8
