@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentsense.plans.corpus import sanitize_strings
-from commentsense.session import stream_source_path
+from commentsense.session import files_per_batch, stream_source_path
 from commentsense.sources.json_lines import parse_comment_lines, quarantine_lines
 from commentsense.sources.tables import DUMP_LINE_SCHEMA
 
 
-def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Dump lines as a stream, file by file in listing order."""
     return (
         spark.readStream.schema(DUMP_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFilesPerTrigger", files_per_trigger or files_per_batch(spark, path))
         .parquet(stream_source_path(spark, path))
     )
 

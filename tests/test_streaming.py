@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commentsense.plans import table_jobs as Q
-from commentsense.sources.tables import COMMENT_SCHEMA, read_comments, read_dump_lines
+from commentsense.sources.tables import COMMENT_SCHEMA, DUMP_LINE_SCHEMA, read_comments, read_dump_lines
 from commentsense.streaming.daily_sentiment import daily_aggregate, stream_daily_sentiment
 from commentsense.streaming.score_comments import read_comment_stream
 from commentsense.streaming.tokenize_dump import read_line_stream, stream_tokenize_dump
@@ -96,7 +96,7 @@ def test_score_stream_equals_batch_and_resumes(spark, sf001, tmp_path):
     assert sorted(result.collect()) == sorted(batch.collect())
 
 
-@pytest.mark.parametrize(("read", "schema"), [(read_comment_stream, COMMENT_SCHEMA)])
+@pytest.mark.parametrize(("read", "schema"), [(read_comment_stream, COMMENT_SCHEMA), (read_line_stream, DUMP_LINE_SCHEMA)])
 def test_a_long_backlog_takes_few_batches_and_no_row_is_lost(spark, tmp_path, read, schema):
     folder, sizes = str(tmp_path / "source"), []
     name = schema[0].name
