@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections import deque
 from collections.abc import Iterator
-from struct import pack as pack_ids
 from unicodedata import normalize
 
 import numpy as np
@@ -64,20 +64,22 @@ class WordTokenizer:
     def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
         texts = [part.decode() for part in parts]
         coded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack_ids(f"<{len(part.ids)}I", *part.ids) for part in coded]
+        return [array("I", part.ids).tobytes() for part in coded]
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        split = []
+        # Two flat lists, since a small list per word would take longer than the words themselves.
+        heads, marks = [], []
         for word in words:
             letters = word.rstrip(CLOSING_MARKS)
             # Some letters become a letter and a combining mark, which joins the marks after it.
-            if normalize("NFC", letters.decode()).lower().isalpha():
-                marks = word[len(letters) :]
-                split.append([letters.lower(), marks] if marks else [letters.lower()])
+            if letters.isalpha() or normalize("NFC", letters.decode()).lower().isalpha():
+                heads.append(letters.lower())
+                marks.append(word[len(letters) :])
             else:
-                split.append([word])
-        known = self._parts.learn(split)
-        return [b"".join(map(known.__getitem__, parts)) for parts in split]
+                heads.append(word)
+                marks.append(b"")
+        known = self._parts.learn([heads, marks])
+        return [known[head] + known[mark] for head, mark in zip(heads, marks)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, without special tokens around them."""
