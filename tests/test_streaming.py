@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commentsense.plans import table_jobs as Q
+from commentsense.session import files_per_batch
 from commentsense.sources.tables import COMMENT_SCHEMA, DUMP_LINE_SCHEMA, read_comments, read_dump_lines
 from commentsense.streaming.daily_sentiment import daily_aggregate, stream_daily_sentiment
 from commentsense.streaming.score_comments import read_comment_stream
@@ -105,3 +106,12 @@ def test_a_long_backlog_takes_few_batches_and_no_row_is_lost(spark, tmp_path, re
     query = read(spark, folder).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     query.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start().awaitTermination()
     assert sum(sizes) == 20 and 1 < len(sizes) <= 8
+
+
+def test_a_batch_has_a_file_for_every_core(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(8 * cores + 1):
+        (tmp_path / f"part-{number}.parquet").touch()
+        if number + 1 in (1, cores, 8 * cores):
+            assert files_per_batch(spark, str(tmp_path)) == cores
+    assert files_per_batch(spark, str(tmp_path)) == 2 * cores
