@@ -42,8 +42,9 @@ def _replacements(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
     newest = batch.groupBy("id").agg(F.max_by(version, "retrieved_on").alias("new"))
     if earlier is None:
         return newest.withColumn("old", F.lit(None).cast(newest.schema["new"].dataType))
-    known = earlier.join(newest.select("id"), "id", "left_semi")
-    current = known.groupBy("id").agg(F.max_by("new", "new.retrieved_on").alias("old"))
+    # An id is in each earlier batch once at most, so little could be combined before the shuffle.
+    log = earlier.select("id", "new").repartition("id")
+    current = log.groupBy("id").agg(F.max_by("new", "new.retrieved_on").alias("old"))
     joined = newest.join(current, "id", "left")
     return joined.where(F.col("old").isNull() | (F.col("new.retrieved_on") > F.col("old.retrieved_on")))
 

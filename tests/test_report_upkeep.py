@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from commentsense.operators.joins import join_submissions
 from commentsense.operators.reports import six_reports
-from commentsense.streaming.report_upkeep import current_reports, stream_report_changes
+from commentsense.streaming.report_upkeep import _replacements, current_reports, stream_report_changes
 
 SCHEMA = (
     "id string, retrieved_on long, link_id string, state string, time long, gilded long, comment_score long, "
@@ -65,3 +65,22 @@ def test_removed_comment_leaves_its_groups(spark, tmp_path):
         stream = spark.readStream.schema(SCHEMA).parquet(source)
         reports = stream_report_changes(stream, threads, out, str(tmp_path / "progress"))
         assert reports.agg(F.count("comments")).first()[0] == (5 if kept else 0)
+
+
+def test_each_arriving_version_is_read_once(spark):
+    """Versions come with text measures, so reading a batch again doubles the costly part of it."""
+    version = lambda key, fetched: (key, fetched, "t3_x", None, 0, 0, 0, True, 1.0, 0.0)
+    log = spark.createDataFrame([version("a", 1), version("b", 5), version("c", 1)], SCHEMA)
+    earlier = log.select("id", F.struct(*log.columns[1:]).alias("new"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    arrived = [version("a", 2), version("a", 3), version("b", 4), version("d", 1)]
+    batch = spark.createDataFrame(arrived, SCHEMA).mapInArrow(counted, SCHEMA)
+    rows = _replacements(batch, earlier).collect()
+    assert {r.id: (r.new.retrieved_on, r.old and r.old.retrieved_on) for r in rows} == {"a": (3, 1), "d": (1, None)}
+    assert read.value == len(arrived)
